@@ -75,7 +75,7 @@ def delimited_records(lines: DataFrame, carry: list[str]) -> DataFrame:
 
 
 def read_delimited(contract: Contract, lines: DataFrame, carry: list[str] | None = None, *,
-                   mode: str | None = None) -> DataFrame:
+                   mode: str | None = None, keep_raw: bool = False) -> DataFrame:
     """Delimited text: header line skipped unchecked, fields bind by position, ``"`` quotes,
     ``\\`` escapes, blank lines give no row, an empty field is NULL.
 
@@ -107,19 +107,21 @@ def read_delimited(contract: Contract, lines: DataFrame, carry: list[str] | None
     }
     parsed = recs.withColumn("__fields", F.from_csv(F.col("__text"), schema.simpleString(), options))
     tz = _session_tz(lines)
-    typed, bad = [], [F.col("__fields").getField(_FIELD_COUNT_MISMATCH).isNotNull()]
+    typed, bad, raws = [], [F.col("__fields").getField(_FIELD_COUNT_MISMATCH).isNotNull()], []
     for i, c in enumerate(cols):
         raw = F.col("__fields").getField(f"__raw{i}")
         value = convert(raw, c.data_type, session_time_zone=tz)
         typed.append(value.alias(c.name))
+        raws.append(raw.alias(f"raw:{c.name}"))
         if not isinstance(c.data_type, T.StringType):
             bad.append(failed(raw, value))
-    out = parsed.select("file_id", "line_no", *carry, "__text", *typed, _any(bad).alias(MALFORMED))
+    out = parsed.select("file_id", "line_no", *carry, "__text", *typed, *raws, _any(bad).alias(MALFORMED))
     if contract.has_corrupt_column:
         out = out.withColumn(CORRUPT_COLUMN, F.when(F.col(MALFORMED), F.col("__text")))
     if mode == "DROPMALFORMED":
         out = out.where(~F.col(MALFORMED))
-    return out.select("file_id", "line_no", *carry, *contract.declared_names, MALFORMED)
+    keep = [f"raw:{c.name}" for c in cols] if keep_raw else []
+    return out.select("file_id", "line_no", *carry, *contract.declared_names, *keep, MALFORMED)
 
 
 # -------------------------------------------------------------------------- json
@@ -203,7 +205,8 @@ def read_json_documents(contract: Contract, lines: DataFrame, carry: list[str] |
 
 
 # ------------------------------------------------------------------------- fixed
-def read_fixed(contract: Contract, lines: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def read_fixed(contract: Contract, lines: DataFrame, carry: list[str] | None = None, *,
+               keep_raw: bool = False) -> DataFrame:
     """Fixed-width text: every line is a row, blank lines too; each field is the slice of
     ``length`` characters from 1-based ``start`` (short lines give short or empty slices),
     trimmed on request; a blank string stays ``''``.  ``_raw_line`` keeps the line.
@@ -211,27 +214,29 @@ def read_fixed(contract: Contract, lines: DataFrame, carry: list[str] | None = N
     carry = list(carry or [])
     text = strip_cr(F.col("line"))
     tz = _session_tz(lines)
-    typed = []
+    typed, raws = [], []
     for c in contract.data_columns:
         raw = F.substring(text, c.start, c.length)
         if c.trim:
             raw = F.trim(raw)
         typed.append(convert(raw, c.data_type, fmt=c.format, fixed=True, session_time_zone=tz).alias(c.name))
+        raws.append(raw.alias(f"raw:{c.name}"))
     return lines.select(
-        "file_id", "line_no", *carry, text.alias(RAW_LINE_COLUMN), *typed, F.lit(False).alias(MALFORMED)
+        "file_id", "line_no", *carry, text.alias(RAW_LINE_COLUMN), *typed, *(raws if keep_raw else []),
+        F.lit(False).alias(MALFORMED),
     )
 
 
 # ----------------------------------------------------------------------- by kind
 def read_feed(contract: Contract, lines: DataFrame, carry: list[str] | None = None, *,
-              mode: str | None = None) -> DataFrame:
+              mode: str | None = None, keep_raw: bool = False) -> DataFrame:
     """Parse with the reader the contract's ``file_format`` names."""
     if contract.file_format == "delimited":
-        return read_delimited(contract, lines, carry, mode=mode)
+        return read_delimited(contract, lines, carry, mode=mode, keep_raw=keep_raw)
     if contract.file_format == "json":
         if contract.multiline:
             return read_json_documents(contract, lines, carry)
         return read_json_lines(contract, lines, carry)
     if contract.file_format == "fixed":
-        return read_fixed(contract, lines, carry)
+        return read_fixed(contract, lines, carry, keep_raw=keep_raw)
     raise ContractError(f"unknown file_format {contract.file_format!r}")

@@ -13,7 +13,7 @@ from intake.sources.readers import read_feed
 
 def scan_files(contract: Contract, landing: LandingZone, files: DataFrame, *,
                extra: list[str] | None = None, files_rows: int | None = None,
-               mode: str | None = None) -> DataFrame:
+               mode: str | None = None, keep_raw: bool = False) -> DataFrame:
     """Parse the files in ``files`` (file_id, file_path, first_line_no, ...) under ``contract``.
 
     Rows carry ``_source_file`` (the file's path) and any ``extra`` per-file
@@ -24,7 +24,7 @@ def scan_files(contract: Contract, landing: LandingZone, files: DataFrame, *,
     per_file = files.select("file_id", "first_line_no", F.col("file_path").alias("_source_file"), *extra)
     lines = join_small(landing.lines.select("file_id", "line_no", "line"), per_file, "file_id",
                        small_rows=files_rows)
-    return read_feed(contract, lines, ["_source_file", *extra], mode=mode)
+    return read_feed(contract, lines, ["_source_file", *extra], mode=mode, keep_raw=keep_raw)
 
 
 def scan_listed(contract: Contract, landing: LandingZone, listed: DataFrame, **kw) -> DataFrame:
