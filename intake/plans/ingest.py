@@ -29,7 +29,7 @@ from intake.contract import ERRORS_COLUMN, Contract, ContractError
 from intake.functions.rules import errors_column, with_errors
 from intake.operators.dedup import dedup_contract
 from intake.operators.joins import join_small
-from intake.plans.lake import (ARCHIVE, AUDIT, CONTROL_SCHEMAS, ERRORS, OUTCOMES, REGISTRY, Lake,
+from intake.plans.lake import (ARCHIVE, AUDIT, CONTROL_SCHEMAS, ERRORS, MANIFESTS, OUTCOMES, REGISTRY, Lake,
                                LoadInterrupted, ensure_checkpoint_dir)
 from intake.sources.landing import LandingZone, pending
 from intake.sources.scan import scan_files
@@ -121,11 +121,11 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
     batch_ts = batch_time or _now()
 
     listed = landing.listed(chosen)
-    manifest = (
-        pending(listed, lake.registry())
-        .withColumn("run_id", run_id_for(batch_id, F.col("file_path")))
-        .checkpoint(eager=True)
-    )
+    # The manifest is written once and read back: run ids and the file set stay
+    # fixed for the rest of the batch, whatever is recomputed later.
+    lake.append_control(MANIFESTS, pending(listed, lake.registry()).select(
+        F.lit(batch_id).alias("batch_id"), "*", run_id_for(batch_id, F.col("file_path")).alias("run_id")))
+    manifest = lake.control(MANIFESTS).where(F.col("batch_id") == batch_id)
     files_per_dataset = {r["dataset"]: r["count"] for r in manifest.groupBy("dataset").count().collect()}
     if not files_per_dataset:
         empty = spark.createDataFrame([], CONTROL_SCHEMAS[OUTCOMES])
@@ -136,25 +136,29 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
         F.lit(None).cast("timestamp").alias("processed_at"), "run_id", F.lit("DISCOVERED").alias("status"),
     ))
 
-    outcomes = []
-    for contract in chosen:
-        n = files_per_dataset.get(contract.dataset, 0)
-        if not n:
-            continue
-        files = manifest.where(F.col("dataset") == contract.dataset)
-        try:
-            outcome = load_dataset(contract, landing, files, lake, batch_ts, files_rows=n)
-        except (ContractError, LoadInterrupted):
-            raise
-        except Exception as exc:
-            outcome = _all_failed(files, str(exc))
-        outcomes.append(outcome.withColumn("batch_id", F.lit(batch_id)).withColumn("ingested_at", _ts(batch_ts)))
-
-    combined = outcomes[0]
-    for o in outcomes[1:]:
-        combined = combined.unionByName(o)
-    lake.append_control(OUTCOMES, combined)
-    done = lake.control(OUTCOMES).where(F.col("batch_id") == batch_id).checkpoint(eager=True)
+    outcomes, held = [], []
+    try:
+        for contract in chosen:
+            n = files_per_dataset.get(contract.dataset, 0)
+            if not n:
+                continue
+            files = manifest.where(F.col("dataset") == contract.dataset)
+            try:
+                outcome, stats = load_dataset(contract, landing, files, lake, batch_ts, files_rows=n)
+                held.append(stats)
+            except (ContractError, LoadInterrupted):
+                raise
+            except Exception as exc:
+                outcome = _all_failed(files, str(exc))
+            outcomes.append(outcome.withColumn("batch_id", F.lit(batch_id)).withColumn("ingested_at", _ts(batch_ts)))
+        combined = outcomes[0]
+        for o in outcomes[1:]:
+            combined = combined.unionByName(o)
+        lake.append_control(OUTCOMES, combined)
+    finally:
+        for stats in held:
+            stats.unpersist()
+    done = lake.control(OUTCOMES).where(F.col("batch_id") == batch_id)
     done_ts = max(_now(), batch_ts + timedelta(microseconds=1))
 
     lake.append_control(AUDIT, done.select(
@@ -234,44 +238,56 @@ def parse_batch(contract: Contract, landing: LandingZone, files: DataFrame, batc
 
 def load_dataset(contract: Contract, landing: LandingZone, files: DataFrame, lake: Lake, batch_ts: datetime, *,
                  files_rows: int | None = None) -> DataFrame:
-    """Parse, validate and write one dataset's pending files; return one outcome row per file."""
+    """Parse, validate and write one dataset's pending files.
+
+    Returns the outcome rows (one per file) and the persisted per-file
+    statistics they are computed from; the caller releases the latter once
+    the outcomes are written.
+
+    The parsed rows are persisted once and feed one per-file aggregate and
+    the three layer writes.  The aggregate also counts the distinct dedup
+    keys among valid rows, which is exactly the number of rows the file
+    contributes to silver, so nothing is read back.
+    """
     rows = parse_batch(contract, landing, files, batch_ts, files_rows=files_rows).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
         bad = F.size(F.col(ERRORS_COLUMN)) > 0
+        if contract.dedup_enabled:
+            keys = F.struct(*[F.col(k) for k in contract.dedup_keys])
+            silver_rows = F.count_distinct(F.when(~bad, keys))
+        else:
+            silver_rows = F.count_if(~bad)
         stats = rows.groupBy("file_id").agg(
             F.count(F.lit(1)).alias("__records"),
             F.count_if(bad).alias("__invalid"),
             F.count_if(F.col("_malformed")).alias("__malformed"),
-        ).checkpoint(eager=True)
+            silver_rows.alias("__silver"),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         failfast = contract.mode == "FAILFAST"
+        fails = (F.col("__malformed") > 0) if failfast else F.lit(False)
+        totals = stats.agg(
+            F.count_if(fails).alias("failing"),
+            F.sum(F.when(~fails, F.col("__invalid")).otherwise(0)).alias("invalid"),
+        ).collect()[0]
         kept = rows
-        if failfast:
-            failing = stats.where(F.col("__malformed") > 0).select("file_id")
-            n_failing = failing.count()
-            if n_failing:
-                kept = join_small(rows, failing, "file_id", "left_anti", small_rows=n_failing)
+        if totals["failing"]:
+            failing = stats.where(fails).select("file_id")
+            kept = join_small(rows, failing, "file_id", "left_anti", small_rows=totals["failing"])
         # bronze: every parsed row, before validation results are used
         lake.write(kept.select(*contract.layer_columns), lake.layer_path(contract, "bronze"),
                    mode=contract.write_mode)
         silver = dedup_contract(kept.where(~bad), contract, scope=["file_id"])
         lake.write(silver.select(*contract.layer_columns), lake.layer_path(contract, "silver"))
-        ok_stats = stats.where(F.col("__malformed") == 0) if failfast else stats
-        n_invalid = ok_stats.agg(F.sum("__invalid")).collect()[0][0] or 0
-        if n_invalid:
+        if totals["invalid"]:
             lake.write(kept.where(bad).select(*contract.layer_columns, ERRORS_COLUMN),
                        lake.layer_path(contract, "quarantine"))
-        silver_counts = (
-            lake.read_path(lake.layer_path(contract, "silver"))
-            .where(F.col("_ingest_ts") == _ts(batch_ts))
-            .groupBy(F.col("_run_id").alias("run_id")).agg(F.count(F.lit(1)).alias("__silver"))
-        )
-        failed = F.lit(False) if not failfast else F.coalesce(F.col("__malformed"), F.lit(0)) > 0
+        failed = F.coalesce(fails, F.lit(False))
         zero = F.lit(0).cast("long")
         records = F.coalesce(F.col("__records"), zero)
         invalid = F.coalesce(F.col("__invalid"), zero)
-        outcome = files.join(stats, "file_id", "left").join(silver_counts, "run_id", "left").select(
+        outcome = files.join(stats, "file_id", "left").select(
             "dataset", "file_id", "file_path", "file_name", "file_size", "run_id",
             F.when(failed, F.lit("FAILED")).otherwise(F.lit("SUCCESS")).alias("status"),
             F.when(failed, zero).otherwise(records).alias("record_count"),
@@ -281,6 +297,11 @@ def load_dataset(contract: Contract, landing: LandingZone, files: DataFrame, lak
             F.when(failed, F.concat(F.lit("FAILFAST: "), F.col("__malformed").cast("string"),
                                     F.lit(" malformed line(s) in file"))).alias("message"),
         )
-        return outcome.checkpoint(eager=True)
+        return outcome, stats
+    except BaseException:
+        stats_ref = locals().get("stats")
+        if stats_ref is not None:
+            stats_ref.unpersist()
+        raise
     finally:
         rows.unpersist()

@@ -25,6 +25,7 @@ ERRORS = "ingestion_errors"
 REGISTRY = "ingestion_file_registry"
 ARCHIVE = "ingestion_archive"
 OUTCOMES = "ingestion_outcomes"
+MANIFESTS = "ingestion_manifests"
 
 CONTROL_SCHEMAS = {
     AUDIT: T.StructType([
@@ -66,6 +67,18 @@ CONTROL_SCHEMAS = {
         T.StructField("run_id", T.StringType()),
         T.StructField("archived_at", T.TimestampType()),
     ]),
+    MANIFESTS: T.StructType([
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("file_id", T.LongType()),
+        T.StructField("dataset", T.StringType()),
+        T.StructField("file_path", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("file_size", T.LongType()),
+        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("first_line_no", T.LongType()),
+        T.StructField("line_count", T.LongType()),
+        T.StructField("run_id", T.StringType()),
+    ]),
     OUTCOMES: T.StructType([
         T.StructField("batch_id", T.StringType()),
         T.StructField("dataset", T.StringType()),
@@ -117,6 +130,7 @@ class Lake:
     control_schema: str = "control"
     write_budget: int | None = None  # fault injection: stop after this many writes
     writes: int = field(default=0)
+    _schemas: dict = field(default_factory=dict, repr=False)  # tables this lake wrote, by path
 
     @classmethod
     def fresh(cls, spark: SparkSession, base: str | None = None, **kw) -> "Lake":
@@ -149,10 +163,14 @@ class Lake:
             raise
 
     def control(self, name: str) -> DataFrame:
-        df = self.read_path(self.control_path(name))
-        if df is None:
-            return self.spark.createDataFrame([], CONTROL_SCHEMAS[name])
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in CONTROL_SCHEMAS[name].fields])
+        """A control table read with its fixed schema (no schema inference)."""
+        schema = CONTROL_SCHEMAS[name]
+        try:
+            return self.spark.read.schema(schema).parquet(self.control_path(name))
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return self.spark.createDataFrame([], schema)
+            raise
 
     def registry(self) -> DataFrame:
         return self.control(REGISTRY)
@@ -182,10 +200,13 @@ class Lake:
 
     def check_types(self, df: DataFrame, path: str) -> None:
         """Refuse to append a column whose type differs from the same column in the table."""
-        existing = self.read_path(path)
-        if existing is None:
-            return
-        old = {f.name: f.dataType for f in existing.schema.fields}
+        known = self._schemas.get(path)
+        if known is None:
+            existing = self.read_path(path)
+            if existing is None:
+                return
+            known = existing.schema
+        old = {f.name: f.dataType for f in known.fields}
         for f in df.schema.fields:
             if f.name in old and old[f.name] != f.dataType:
                 raise SchemaConflict(
@@ -196,11 +217,17 @@ class Lake:
         if mode == "append":
             self.check_types(df, path)
         df.write.mode(mode).parquet(path)
+        merged = {f.name: f for f in (self._schemas.get(path).fields if mode == "append" and path in self._schemas
+                                      else [])}
+        merged.update({f.name: f for f in df.schema.fields})
+        self._schemas[path] = T.StructType(list(merged.values()))
         self._count_write()
 
     def append_control(self, name: str, df: DataFrame) -> None:
         schema = CONTROL_SCHEMAS[name]
-        self.write(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), self.control_path(name))
+        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("append").parquet(
+            self.control_path(name))
+        self._count_write()
 
     def setup_control_tables(self) -> None:
         """Create the control tables if they are absent; safe to repeat."""
