@@ -96,7 +96,8 @@ def file_registry_events(spark: SparkSession, folder: str) -> DataFrame:
     return new.groupBy("dataset", "file_path").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("discovered_at", rank.alias("r"), "status"))),
                     lambda e: e["status"]).alias("events"),
-        F.max(F.when(F.col("status") == "PROCESSED", F.col("processed_at").isNotNull())).alias("processed_at_set"),
+        F.coalesce(F.max(F.when(F.col("status") == "PROCESSED", F.col("processed_at").isNotNull())),
+                   F.lit(False)).alias("processed_at_set"),
     )
 
 

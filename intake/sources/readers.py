@@ -39,6 +39,19 @@ def _session_tz(df: DataFrame) -> str:
     return df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
 
 
+def emit(df: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame:
+    """Project ``keep`` plus the computed ``fields`` through a one-row generator.
+
+    Filters on parsed values (dropping malformed rows, leaving out parse
+    errors) may not travel below the parse: the optimizer would push them
+    under the join that restricts lines to this dataset's files and copy
+    the parser into the filter once per field.  A generator's output cannot
+    be pushed through, so every line is parsed once, and only lines of the
+    files being read.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
 def _any(conds: list[Column]) -> Column:
     out = F.lit(False)
     for c in conds:
@@ -115,9 +128,9 @@ def read_delimited(contract: Contract, lines: DataFrame, carry: list[str] | None
         raws.append(raw.alias(f"raw:{c.name}"))
         if not isinstance(c.data_type, T.StringType):
             bad.append(failed(raw, value))
-    out = parsed.select("file_id", "line_no", *carry, "__text", *typed, *raws, _any(bad).alias(MALFORMED))
-    if contract.has_corrupt_column:
-        out = out.withColumn(CORRUPT_COLUMN, F.when(F.col(MALFORMED), F.col("__text")))
+    malformed = _any(bad)
+    extra = [F.when(malformed, F.col("__text")).alias(CORRUPT_COLUMN)] if contract.has_corrupt_column else []
+    out = emit(parsed, ["file_id", "line_no", *carry], [*typed, *extra, *raws, malformed.alias(MALFORMED)])
     if mode == "DROPMALFORMED":
         out = out.where(~F.col(MALFORMED))
     keep = [f"raw:{c.name}" for c in cols] if keep_raw else []
@@ -164,10 +177,9 @@ def read_json_lines(contract: Contract, lines: DataFrame, carry: list[str] | Non
     parsed = recs.withColumn("__obj", F.from_json(F.col("__text"), schema, opts))
     struct = F.col("__obj")
     typed, bad = _typed_json(contract, struct, _session_tz(lines))
-    bad = [struct.isNull(), struct.getField(_JSON_CORRUPT).isNotNull()] + bad
-    out = parsed.select("file_id", "line_no", *carry, "__text", *typed, _any(bad).alias(MALFORMED))
-    if contract.has_corrupt_column:
-        out = out.withColumn(CORRUPT_COLUMN, F.when(F.col(MALFORMED), F.col("__text")))
+    malformed = _any([struct.isNull(), struct.getField(_JSON_CORRUPT).isNotNull()] + bad)
+    extra = [F.when(malformed, F.col("__text")).alias(CORRUPT_COLUMN)] if contract.has_corrupt_column else []
+    out = emit(parsed, ["file_id", "line_no", *carry], [*typed, *extra, malformed.alias(MALFORMED)])
     return out.select("file_id", "line_no", *carry, *contract.declared_names, MALFORMED)
 
 
@@ -196,11 +208,9 @@ def read_json_documents(contract: Contract, lines: DataFrame, carry: list[str] |
     )
     struct = F.col("__obj")
     typed, bad = _typed_json(contract, struct, _session_tz(lines))
-    out = exploded.select(
-        "file_id", "line_no", *carry, "__text", *typed, _any([F.col("__invalid")] + bad).alias(MALFORMED)
-    )
-    if contract.has_corrupt_column:
-        out = out.withColumn(CORRUPT_COLUMN, F.when(F.col(MALFORMED), F.col("__text")))
+    malformed = _any([F.col("__invalid")] + bad)
+    extra = [F.when(malformed, F.col("__text")).alias(CORRUPT_COLUMN)] if contract.has_corrupt_column else []
+    out = emit(exploded, ["file_id", "line_no", *carry], [*typed, *extra, malformed.alias(MALFORMED)])
     return out.select("file_id", "line_no", *carry, *contract.declared_names, MALFORMED)
 
 
@@ -221,10 +231,8 @@ def read_fixed(contract: Contract, lines: DataFrame, carry: list[str] | None = N
             raw = F.trim(raw)
         typed.append(convert(raw, c.data_type, fmt=c.format, fixed=True, session_time_zone=tz).alias(c.name))
         raws.append(raw.alias(f"raw:{c.name}"))
-    return lines.select(
-        "file_id", "line_no", *carry, text.alias(RAW_LINE_COLUMN), *typed, *(raws if keep_raw else []),
-        F.lit(False).alias(MALFORMED),
-    )
+    return emit(lines, ["file_id", "line_no", *carry],
+                [text.alias(RAW_LINE_COLUMN), *typed, *(raws if keep_raw else []), F.lit(False).alias(MALFORMED)])
 
 
 # ----------------------------------------------------------------------- by kind

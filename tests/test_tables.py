@@ -38,6 +38,8 @@ def _norm(rows):
     ("registry_current_status", landing_reports.registry_current_status,
      landing_reports.REGISTRY_CURRENT_STATUS_SQL),
     ("stalled_file_attempts", landing_reports.stalled_file_attempts, landing_reports.STALLED_FILE_ATTEMPTS_SQL),
+    ("landing_inventory", landing_reports.landing_inventory, landing_reports.LANDING_INVENTORY_SQL),
+    ("pending_files", landing_reports.pending_files, landing_reports.PENDING_FILES_SQL),
 ])
 def test_reports_match_their_sql(spark, folder, name, fn, sql):
     got = fn(spark, folder)
