@@ -18,6 +18,7 @@ after everything else is done.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -112,7 +113,8 @@ def _ts(value: datetime) -> Column:
 
 def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], lake: Lake, *,
         run_mode: str = "ALL", dataset: str | None = None, archive: bool = True,
-        batch_time: datetime | None = None, raise_on_failure: bool = False) -> BatchResult:
+        batch_time: datetime | None = None, raise_on_failure: bool = False,
+        parallel_datasets: int = 4) -> BatchResult:
     """Load every pending file of the selected contracts as one batch."""
     chosen = select_contracts(contracts, run_mode, dataset)
     preflight(spark, chosen)
@@ -136,28 +138,50 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
         F.lit(None).cast("timestamp").alias("processed_at"), "run_id", F.lit("DISCOVERED").alias("status"),
     ))
 
-    outcomes, held = [], []
+    # One scan of the line table per batch: the lines of pending files, with
+    # their dataset, are kept for the per-dataset parses that follow.
+    total = sum(files_per_dataset.values())
+    pending_lines = join_small(
+        landing.lines.select("file_id", "line_no", "line"), manifest.select("file_id", "dataset"), "file_id",
+        small_rows=total,
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    outcomes, held = [], [pending_lines]
     try:
-        for contract in chosen:
-            n = files_per_dataset.get(contract.dataset, 0)
-            if not n:
-                continue
+        pending_lines.count()
+        jobs = [(c, files_per_dataset[c.dataset]) for c in chosen if files_per_dataset.get(c.dataset)]
+
+        def load(item):
+            contract, n = item
             files = manifest.where(F.col("dataset") == contract.dataset)
+            own = LandingZone(landing.files, pending_lines.where(F.col("dataset") == contract.dataset).drop("dataset"))
             try:
-                outcome, stats = load_dataset(contract, landing, files, lake, batch_ts, files_rows=n)
+                outcome, stats = load_dataset(contract, own, files, lake, batch_ts, files_rows=n)
                 held.append(stats)
             except (ContractError, LoadInterrupted):
                 raise
             except Exception as exc:
                 outcome = _all_failed(files, str(exc))
-            outcomes.append(outcome.withColumn("batch_id", F.lit(batch_id)).withColumn("ingested_at", _ts(batch_ts)))
+            return outcome.withColumn("batch_id", F.lit(batch_id)).withColumn("ingested_at", _ts(batch_ts))
+
+        # Datasets are independent: their Spark jobs run side by side, so a
+        # small feed does not wait behind a large one.
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_datasets, len(jobs)))) as pool:
+            futures = [pool.submit(load, j) for j in jobs]
+            errors = []
+            for f in futures:
+                try:
+                    outcomes.append(f.result())
+                except BaseException as exc:
+                    errors.append(exc)
+            if errors:
+                raise errors[0]
         combined = outcomes[0]
         for o in outcomes[1:]:
             combined = combined.unionByName(o)
         lake.append_control(OUTCOMES, combined)
     finally:
-        for stats in held:
-            stats.unpersist()
+        for df in held:
+            df.unpersist()
     done = lake.control(OUTCOMES).where(F.col("batch_id") == batch_id)
     done_ts = max(_now(), batch_ts + timedelta(microseconds=1))
 

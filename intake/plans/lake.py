@@ -10,6 +10,7 @@ by an attempt that stopped half way.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import dataclass, field
 
@@ -98,6 +99,9 @@ CONTROL_SCHEMAS = {
 }
 
 
+_WRITE_LOCK = threading.Lock()
+
+
 class LoadInterrupted(RuntimeError):
     """Raised when a write budget set for fault injection is used up."""
 
@@ -194,9 +198,11 @@ class Lake:
 
     # ----------------------------------------------------------------- write
     def _count_write(self) -> None:
-        self.writes += 1
-        if self.write_budget is not None and self.writes >= self.write_budget:
-            raise LoadInterrupted(f"stopped after write {self.writes}")
+        with _WRITE_LOCK:
+            self.writes += 1
+            count = self.writes
+        if self.write_budget is not None and count >= self.write_budget:
+            raise LoadInterrupted(f"stopped after write {count}")
 
     def check_types(self, df: DataFrame, path: str) -> None:
         """Refuse to append a column whose type differs from the same column in the table."""
