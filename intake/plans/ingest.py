@@ -32,7 +32,7 @@ from intake.operators.dedup import dedup_contract
 from intake.operators.joins import join_small
 from intake.plans.lake import (ARCHIVE, AUDIT, CONTROL_SCHEMAS, ERRORS, MANIFESTS, OUTCOMES, REGISTRY, Lake,
                                LoadInterrupted, ensure_checkpoint_dir)
-from intake.sources.landing import LandingZone, pending
+from intake.sources.landing import LandingZone
 from intake.sources.scan import scan_files
 
 RESULT_COLUMNS = ["dataset", "file_path", "run_id", "status", "record_count", "valid_count",
@@ -122,10 +122,10 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
     batch_id = uuid.uuid4().hex
     batch_ts = batch_time or _now()
 
-    listed = landing.listed(chosen)
+    listed = landing.listed(chosen, lake.registry())
     # The manifest is written once and read back: run ids and the file set stay
     # fixed for the rest of the batch, whatever is recomputed later.
-    lake.append_control(MANIFESTS, pending(listed, lake.registry()).select(
+    lake.append_control(MANIFESTS, listed.select(
         F.lit(batch_id).alias("batch_id"), "*", run_id_for(batch_id, F.col("file_path")).alias("run_id")))
     manifest = lake.control(MANIFESTS).where(F.col("batch_id") == batch_id)
     files_per_dataset = {r["dataset"]: r["count"] for r in manifest.groupBy("dataset").count().collect()}

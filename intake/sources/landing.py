@@ -49,15 +49,20 @@ class LandingZone:
             files = files.join(self.archived.select("file_id").distinct(), "file_id", "left_anti")
         return files
 
-    def line_stats(self) -> DataFrame:
-        """Per file with content: first line number and number of lines (partial aggregation)."""
-        return self.lines.groupBy("file_id").agg(
+    def line_stats(self, files: DataFrame | None = None) -> DataFrame:
+        """Per file with content: first line number and number of lines (partial aggregation).
+
+        With ``files`` only the lines of those files are aggregated.
+        """
+        lines = self.lines
+        if files is not None:
+            lines = lines.join(files.select("file_id"), "file_id", "left_semi")
+        return lines.groupBy("file_id").agg(
             F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("line_count")
         )
 
-    def classified(self, contracts: list[Contract]) -> DataFrame:
-        """Every current landing file with its dataset (if any) and why it is not listed (NULL if listed)."""
-        files = self.current_files().join(self.line_stats(), "file_id", "left")
+    def _by_location(self, contracts: list[Contract]) -> DataFrame:
+        """Current files with their dataset and the first name or folder reason that excludes them."""
         folder = F.regexp_extract("file_path", r"^(.*/)", 1)
         direct = _match(folder, contracts, exact=True)
         below = _match(folder, contracts, exact=False)
@@ -65,19 +70,28 @@ class LandingZone:
             F.when(below.isNull(), F.lit(NO_CONTRACT))
             .when(direct.isNull(), F.lit(SUBFOLDER))
             .when(F.col("file_name").startswith("_") | F.col("file_name").startswith("."), F.lit(HIDDEN_NAME))
-            .when(F.col("first_line_no").isNull(), F.lit(EMPTY))
         )
-        return files.withColumn("dataset", below).withColumn("reason", reason)
+        return self.current_files().withColumn("dataset", below).withColumn("reason", reason)
+
+    def classified(self, contracts: list[Contract]) -> DataFrame:
+        """Every current landing file with its dataset (if any) and why it is not listed (NULL if listed)."""
+        files = self._by_location(contracts).join(self.line_stats(), "file_id", "left")
+        reason = F.coalesce(F.col("reason"), F.when(F.col("first_line_no").isNull(), F.lit(EMPTY)))
+        return files.withColumn("reason", reason)
 
-    def listed(self, contracts: list[Contract]) -> DataFrame:
+    def listed(self, contracts: list[Contract], registry: DataFrame | None = None) -> DataFrame:
         """Files a load would pick up: file_id, dataset, file_path, file_name, file_size, modified_at,
-        first_line_no, line_count."""
-        return (
-            self.classified(contracts)
-            .where(F.col("reason").isNull())
-            .select("file_id", "dataset", "file_path", "file_name", "file_size", "modified_at",
-                    "first_line_no", "line_count")
-        )
+        first_line_no, line_count.
+
+        With ``registry``, files it records as processed are left out before
+        any line is read, so only candidate files' lines are aggregated.
+        """
+        candidates = self._by_location(contracts).where(F.col("reason").isNull()).drop("reason")
+        if registry is not None:
+            candidates = candidates.join(processed_paths(registry), ["dataset", "file_path"], "left_anti")
+        return candidates.join(self.line_stats(candidates), "file_id").select(
+            "file_id", "dataset", "file_path", "file_name", "file_size", "modified_at",
+            "first_line_no", "line_count")
 
 
 def _match(folder: Column, contracts: list[Contract], *, exact: bool) -> Column:
@@ -99,7 +113,10 @@ def processed_paths(registry: DataFrame) -> DataFrame:
 
 
 def pending(listed: DataFrame, registry: DataFrame | None) -> DataFrame:
-    """Listed files without a PROCESSED registry row for the same dataset and exact path."""
+    """Listed files without a PROCESSED registry row for the same dataset and exact path.
+
+    ``LandingZone.listed(contracts, registry)`` gives the same files and reads fewer lines.
+    """
     if registry is None:
         return listed
     return listed.join(processed_paths(registry), ["dataset", "file_path"], "left_anti")
