@@ -35,3 +35,33 @@ def test_pending_is_exact_and_only_processed_blocks(spark):
     ], "dataset string, file_path string, status string")
     got = sorted(r.file_path for r in pending(lz.listed([contract()]), reg).collect())
     assert got == ["landing/people/B.csv", "landing/people/c.csv"]
+
+
+def test_content_groups_against_brute_force(spark):
+    from intake.jobs.landing_reports import content_groups
+    from intake.sources.landing import LandingZone
+
+    files = {
+        "landing/people/a.csv": ["h", "x", "y"],
+        "landing/people/a_resend.csv": ["h", "x", "y"],
+        "landing/people/swapped.csv": ["h", "y", "x"],
+        "landing/people/shorter.csv": ["h", "x"],
+        "landing/people/z_copy.csv": ["h", "x", "y"],
+        "landing/people/_hidden_copy.csv": ["h", "x", "y"],
+        "landing/people/blank.csv": [""],
+        "landing/people/blank2.csv": [""],
+    }
+    lz = landing(spark, files)
+    # the same content with gaps in line numbers is still the same bytes
+    gapped = lz.lines.where("file_id = 1").selectExpr("100 as file_id", "line_no * 10 as line_no", "line")
+    extra = spark.createDataFrame([(100, "landing/people/gapped.csv", "gapped.csv", 6, lz.files.first().modified_at)],
+                                  lz.files.schema)
+    lz = LandingZone(lz.files.unionByName(extra), lz.lines.unionByName(gapped))
+    got = {r.file_path: (r.group_first, r.group_size) for r in content_groups(lz, [contract()]).collect()}
+    listed = {p: tuple(v) for p, v in files.items() if not p.rsplit("/", 1)[1].startswith("_")}
+    listed["landing/people/gapped.csv"] = tuple(files["landing/people/a.csv"])
+    by_content = {}
+    for p, v in listed.items():
+        by_content.setdefault(v, []).append(p)
+    expected = {p: (min(g), len(g)) for g in by_content.values() if len(g) > 1 for p in g}
+    assert got == expected
