@@ -38,6 +38,8 @@ from intake.sources.scan import scan_files
 RESULT_COLUMNS = ["dataset", "file_path", "run_id", "status", "record_count", "valid_count",
                   "invalid_count", "silver_count", "message"]
 INGESTION_FAILURE = "INGESTION_FAILURE"
+# Keep a batch's pending lines in executor memory and disk up to this many lines.
+CACHE_LINE_LIMIT = 500_000_000
 ARCHIVE_FAILURE = "ARCHIVE_FAILURE"
 
 
@@ -114,7 +116,7 @@ def _ts(value: datetime) -> Column:
 def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], lake: Lake, *,
         run_mode: str = "ALL", dataset: str | None = None, archive: bool = True,
         batch_time: datetime | None = None, raise_on_failure: bool = False,
-        parallel_datasets: int = 4) -> BatchResult:
+        parallel_datasets: int = 4, cache_line_limit: int = CACHE_LINE_LIMIT) -> BatchResult:
     """Load every pending file of the selected contracts as one batch."""
     chosen = select_contracts(contracts, run_mode, dataset)
     preflight(spark, chosen)
@@ -128,7 +130,10 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
     lake.append_control(MANIFESTS, listed.select(
         F.lit(batch_id).alias("batch_id"), "*", run_id_for(batch_id, F.col("file_path")).alias("run_id")))
     manifest = lake.control(MANIFESTS).where(F.col("batch_id") == batch_id)
-    files_per_dataset = {r["dataset"]: r["count"] for r in manifest.groupBy("dataset").count().collect()}
+    sizes = manifest.groupBy("dataset").agg(F.count(F.lit(1)).alias("files"),
+                                            F.sum("line_count").alias("lines")).collect()
+    files_per_dataset = {r["dataset"]: r["files"] for r in sizes}
+    pending_line_total = sum(r["lines"] or 0 for r in sizes)
     if not files_per_dataset:
         empty = spark.createDataFrame([], CONTROL_SCHEMAS[OUTCOMES])
         return BatchResult(batch_id, batch_ts, empty, 0)
@@ -139,15 +144,20 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
     ))
 
     # One scan of the line table per batch: the lines of pending files, with
-    # their dataset, are kept for the per-dataset parses that follow.
+    # their dataset, are kept for the per-dataset parses that follow.  A
+    # backlog too large to keep is read again by each dataset instead.
     total = sum(files_per_dataset.values())
     pending_lines = join_small(
         landing.lines.select("file_id", "line_no", "line"), manifest.select("file_id", "dataset"), "file_id",
         small_rows=total,
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    outcomes, held = [], [pending_lines]
+    )
+    outcomes, held = [], []
+    if pending_line_total <= cache_line_limit:
+        pending_lines = pending_lines.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(pending_lines)
     try:
-        pending_lines.count()
+        if held:
+            pending_lines.count()
         jobs = [(c, files_per_dataset[c.dataset]) for c in chosen if files_per_dataset.get(c.dataset)]
 
         def load(item):

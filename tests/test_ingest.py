@@ -102,3 +102,12 @@ def test_run_mode_one_rejects_blank_and_unknown(spark, lake_base):
         with pytest.raises(ContractError):
             ingest.run(spark, landing(spark, PEOPLE), [contract()], lake, run_mode="ONE", dataset=name)
     assert lake.read_path(lake.control_path("ingestion_file_registry")) is None
+
+
+def test_large_backlog_path_gives_the_same_outcomes(spark, lake_base):
+    lz, c = landing(spark, PEOPLE), contract()
+    cached = _run(spark, Lake.fresh(spark, lake_base), lz, c)
+    uncached = _run(spark, Lake.fresh(spark, lake_base), lz, c, cache_line_limit=0, parallel_datasets=1)
+    strip = lambda rows: {p: (r.status, r.record_count, r.valid_count, r.invalid_count, r.silver_count)
+                          for p, r in rows.items()}
+    assert strip(cached) == strip(uncached)
