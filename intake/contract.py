@@ -355,7 +355,7 @@ def load_contracts(contracts: DataFrame, *, current_only: bool = True) -> list[C
 
     With ``current_only`` only the highest version of each dataset is kept.
     Contract tables hold one row per contract version, so they are read onto
-    the driver; they never grow with the data.
+    the Spark driver; they never grow with the data.
     """
     rows = contracts.select("contract_id", "dataset", "version", "valid_from", "contract_json").collect()
     out = [
