@@ -31,7 +31,7 @@ from intake.functions.rules import errors_column, with_errors
 from intake.operators.dedup import dedup_contract
 from intake.operators.joins import join_small
 from intake.plans.lake import (ARCHIVE, AUDIT, CONTROL_SCHEMAS, ERRORS, MANIFESTS, OUTCOMES, REGISTRY, Lake,
-                               LoadInterrupted, ensure_checkpoint_dir)
+                               LoadInterrupted)
 from intake.sources.landing import LandingZone
 from intake.sources.scan import scan_files
 
@@ -120,7 +120,6 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
     """Load every pending file of the selected contracts as one batch."""
     chosen = select_contracts(contracts, run_mode, dataset)
     preflight(spark, chosen)
-    ensure_checkpoint_dir(spark, f"{lake.root}/_checkpoints")
     batch_id = uuid.uuid4().hex
     batch_ts = batch_time or _now()
 
