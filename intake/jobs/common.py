@@ -9,6 +9,7 @@ the same recorded state.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,3 +69,11 @@ def workspace(spark: SparkSession, folder: str, *, seed_registry: bool = True, s
     lake.writes = 0
     return Workspace(spark, folder, current_contracts(spark, folder),
                      LandingZone.from_folder(spark, folder), lake)
+
+
+def per_dataset(contracts: list[Contract], fn, workers: int = 4) -> list:
+    """``fn(contract)`` for each contract, run side by side: datasets are independent Spark jobs."""
+    if not contracts:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(contracts)))) as pool:
+        return list(pool.map(fn, contracts))

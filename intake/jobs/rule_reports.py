@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intake.contract import Contract
-from intake.functions.rules import reason_checks, rule_failure
-from intake.jobs.common import contract_for, current_contracts
+from intake.functions.rules import reason_checks, rule_failure, with_errors
+from intake.jobs.common import contract_for, current_contracts, per_dataset
 from intake.jobs.scans import checked_rows, listed_rows
 from intake.sources.landing import LandingZone
 
@@ -36,11 +36,10 @@ def _counts(spark: SparkSession, folder: str, contract: Contract, named: list[tu
 
 
 def _rule_counts(spark: SparkSession, folder: str, kind: str, schema: str, label) -> DataFrame:
-    records = []
-    for c in current_contracts(spark, folder):
-        named = [(label(c, r), rule_failure(r, c)) for r in c.validations if r.rule == kind]
-        for rec in _counts(spark, folder, c, named):
-            records.append(rec)
+    def one(c):
+        return _counts(spark, folder, c, [(label(c, r), rule_failure(r, c)) for r in c.validations if r.rule == kind])
+
+    records = [rec for recs in per_dataset(current_contracts(spark, folder), one) for rec in recs]
     cols = [f.split()[0] for f in schema.split(",")]
     return spark.createDataFrame([tuple(r[k] for k in cols) for r in records], schema)
 
@@ -72,20 +71,21 @@ def sql_expression_rule(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_guard_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Per guarded rule (when_not_null with col): rows the guard skipped and rows that still failed."""
-    records = []
-    for c in current_contracts(spark, folder):
+    def one(c):
         named = []
         for i, r in enumerate(c.validations, start=1):
             if r.when_not_null and r.col:
                 labels = {"dataset": c.dataset, "rule_no": i, "column_name": r.col}
                 named.append(({**labels, "what": "skipped"}, F.col(r.col).isNull()))
                 named.append(({**labels, "what": "failed"}, rule_failure(r, c)))
-        by_rule: dict[tuple, dict] = {}
-        for rec in _counts(spark, folder, c, named):
+        return _counts(spark, folder, c, named)
+
+    by_rule: dict[tuple, dict] = {}
+    for recs in per_dataset(current_contracts(spark, folder), one):
+        for rec in recs:
             key = (rec["dataset"], rec["rule_no"], rec["column_name"])
             by_rule.setdefault(key, {})[rec["what"]] = rec["n"]
-        for (ds, no, col), v in by_rule.items():
-            records.append((ds, no, col, v["skipped"], v["failed"]))
+    records = [(ds, no, col, v["skipped"], v["failed"]) for (ds, no, col), v in by_rule.items()]
     return spark.createDataFrame(
         records, "dataset string, rule_no int, column_name string, skipped_rows bigint, failed_rows bigint"
     )
@@ -93,11 +93,12 @@ def null_guard_rule(spark: SparkSession, folder: str) -> DataFrame:
 
 def required_columns_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per required column (nullable false): parsed rows where it is NULL; zeros included."""
-    records = []
-    for c in current_contracts(spark, folder):
-        named = [({"dataset": c.dataset, "column_name": col.name}, F.col(col.name).isNull())
-                 for col in c.columns if not col.nullable]
-        records += [(r["dataset"], r["column_name"], r["n"]) for r in _counts(spark, folder, c, named)]
+    def one(c):
+        return _counts(spark, folder, c, [({"dataset": c.dataset, "column_name": col.name}, F.col(col.name).isNull())
+                                          for col in c.columns if not col.nullable])
+
+    records = [(r["dataset"], r["column_name"], r["n"])
+               for recs in per_dataset(current_contracts(spark, folder), one) for r in recs]
     return spark.createDataFrame(records, "dataset string, column_name string, null_rows bigint")
 
 
@@ -144,26 +145,26 @@ def parse_error_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def per_file_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per listed file of every feed: rows read, valid and quarantined, before any dedup."""
+    """Per listed file of every feed: rows read, valid and quarantined, before any dedup.
+
+    One parse per dataset: the same per-file aggregate counts malformed lines,
+    which removes files whose FAILFAST read fails.
+    """
     contracts = current_contracts(spark, folder)
-    landing = LandingZone.from_folder(spark, folder)
-    listed = landing.listed(contracts)
+    listed = LandingZone.from_folder(spark, folder).listed(contracts)
     parts = []
     for c in contracts:
-        rows = checked_rows(spark, folder, c, keep_parse_errors=True)
+        rows = with_errors(listed_rows(spark, folder, c, apply_failfast=False), c)
         stats = rows.groupBy("file_id").agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(F.size("_errors") > 0).alias("bad"))
-        files = listed.where(F.col("dataset") == c.dataset)
-        if c.mode == "FAILFAST" and c.file_format == "delimited":
-            # files whose FAILFAST read fails give no row
-            failing = listed_rows(spark, folder, c, apply_failfast=False).where("_malformed").select(
-                "file_id").distinct()
-            files = files.join(failing, "file_id", "left_anti")
+            F.count(F.lit(1)).alias("n"), F.count_if(F.size("_errors") > 0).alias("bad"),
+            F.count_if(F.col("_malformed")).alias("malformed"))
         zero = F.lit(0).cast("long")
+        files = listed.where(F.col("dataset") == c.dataset).join(stats, "file_id", "left")
+        if c.mode == "FAILFAST" and c.file_format == "delimited":
+            files = files.where(F.coalesce(F.col("malformed"), zero) == 0)
         n, bad = F.coalesce(F.col("n"), zero), F.coalesce(F.col("bad"), zero)
-        parts.append(files.join(stats, "file_id", "left").select(
-            "dataset", "file_path", n.alias("record_count"), (n - bad).alias("valid_count"),
-            bad.alias("invalid_count")))
+        parts.append(files.select("dataset", "file_path", n.alias("record_count"), (n - bad).alias("valid_count"),
+                                  bad.alias("invalid_count")))
     return _union(parts)
 
 
