@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from intake.jobs import landing_reports, loads, rule_reports
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return os.path.join(data_dir, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(data_dir, request):
+    return os.path.join(data_dir, request.param)
 
 
 def _duck(folder, sql):
@@ -40,6 +40,10 @@ def _norm(rows):
     ("stalled_file_attempts", landing_reports.stalled_file_attempts, landing_reports.STALLED_FILE_ATTEMPTS_SQL),
     ("landing_inventory", landing_reports.landing_inventory, landing_reports.LANDING_INVENTORY_SQL),
     ("pending_files", landing_reports.pending_files, landing_reports.PENDING_FILES_SQL),
+    ("unmapped_landing_files", landing_reports.unmapped_landing_files, landing_reports.UNMAPPED_LANDING_FILES_SQL),
+    ("failed_files_to_retry", landing_reports.failed_files_to_retry, landing_reports.FAILED_FILES_TO_RETRY_SQL),
+    ("redelivered_paths_skipped", landing_reports.redelivered_paths_skipped,
+     landing_reports.REDELIVERED_PATHS_SKIPPED_SQL),
 ])
 def test_reports_match_their_sql(spark, folder, name, fn, sql):
     got = fn(spark, folder)
