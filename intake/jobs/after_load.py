@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intake.contract import ERRORS_COLUMN
-from intake.functions.rules import is_valid
-from intake.jobs.common import Workspace, contract_versions, table, workspace
+from intake.functions.rules import is_valid, with_errors
+from intake.jobs.common import Workspace, contract_versions, workspace
 from intake.jobs.rule_reports import reason_codes
-from intake.operators.dedup import dedup_contract, latest_per_key
-from intake.plans.lake import ARCHIVE, AUDIT, ERRORS, REGISTRY, LoadInterrupted
+from intake.jobs.scans import listed_rows
+from intake.plans import ingest
+from intake.plans.merge import merge_latest, scd2_history
+from intake.plans.lake import ARCHIVE, AUDIT, ERRORS, LoadInterrupted
 from intake.sources.landing import LandingZone
 
 
@@ -207,8 +209,6 @@ def failing_file_isolation(spark: SparkSession, folder: str) -> DataFrame:
     one aggregation rather than repeated reads of smaller groups; the other
     files load and the failing ones get FAILED audit, error and registry rows.
     """
-    from intake.jobs.scans import listed_rows
-
     ws = workspace(spark, folder)
     result = ws.run(run_mode="ONE", dataset="ledger_entry")
     c = ws.contract("ledger_entry")
@@ -231,7 +231,6 @@ def additive_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
             files = files.where(F.col("modified_at") >= F.lit(c.valid_from).cast("timestamp"))
         archived = ws.lake.control(ARCHIVE)
         landing = LandingZone(files, ws.landing.lines, archived)
-        from intake.plans import ingest
         r = ingest.run(spark, landing, [c], ws.lake)
         results.append(r.outcomes.select("file_path", "run_id", F.lit(c.version).alias("contract_version")))
     latest = versions[-1]
@@ -251,13 +250,10 @@ def additive_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Merge valid member rows of all pending files into one current row per member_id."""
-    from intake.plans.merge import merge_latest
-
     ws = workspace(spark, folder)
     ws.run(run_mode="ONE", dataset="member")
     c = ws.contract("member")
     incoming = ws.lake.read_layer(c, "bronze")
-    from intake.functions.rules import with_errors
     valid = with_errors(incoming, c).where(is_valid()).select(*c.declared_names)
     table_path = merge_latest(ws.lake, c, valid)
     return ws.lake.read_path(table_path).select(*c.declared_names)
@@ -265,8 +261,6 @@ def silver_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     """Full member history: one row per distinct version with its validity interval."""
-    from intake.plans.merge import scd2_history
-
     ws = workspace(spark, folder)
     ws.run(run_mode="ONE", dataset="member")
     c = ws.contract("member")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intake.contract import Contract
-from intake.functions.rules import reason_checks, rule_failure, with_errors
+from intake.functions.rules import rule_failure, with_errors
 from intake.jobs.common import contract_for, current_contracts, per_dataset
 from intake.jobs.scans import checked_rows, listed_rows
 from intake.sources.landing import LandingZone
@@ -203,8 +203,3 @@ def fixed_width_date_parse(spark: SparkSession, folder: str) -> DataFrame:
 def fixed_width_timestamp_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct last_txn_at slice of the account feed and the UTC timestamp it parses to."""
     return _slice_parse(spark, folder, "last_txn_at", "last_txn_at")
-
-
-def rule_checks_used(contract: Contract) -> list[str]:
-    """Reason codes a contract can produce, in reporting order."""
-    return [code for code, _ in reason_checks(contract)]
