@@ -54,6 +54,31 @@ def merge_latest(lake: Lake, contract: Contract, incoming: DataFrame, *, table_p
     return version
 
 
+def next_in_key(df: DataFrame, keys: list[str], order: str, out: str, *, bucket_seconds: int = 86_400) -> DataFrame:
+    """Add ``out``: the next greater ``order`` value among rows of the same key (NULL for the last).
+
+    ``order`` values must be unique within a key.  A key's rows are split
+    into time buckets so a hot key is spread over many tasks: the next value
+    is found inside the bucket, and the last row of a bucket takes the first
+    value of the key's next non-empty bucket from a small per-bucket table.
+    """
+    bucket = F.floor(F.unix_micros(F.col(order)) / F.lit(bucket_seconds * 1_000_000))
+    staged = df.withColumn("__bucket", bucket)
+    firsts = staged.groupBy(*keys, "__bucket").agg(F.min(order).alias("__first"))
+    bridges = firsts.select(
+        *[F.col(k).alias(f"__b_{i}") for i, k in enumerate(keys)], F.col("__bucket").alias("__b_bucket"),
+        F.lead("__first").over(Window.partitionBy(*keys).orderBy("__bucket")).alias("__bridge"))
+    local = F.lead(order).over(Window.partitionBy(*keys, "__bucket").orderBy(order))
+    # NULL keys form one group, so the join compares keys null-safely
+    same = F.col("__bucket") == F.col("__b_bucket")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"__b_{i}"))
+    return (staged.withColumn(out, local)
+            .join(bridges, same, "left")
+            .withColumn(out, F.coalesce(F.col(out), F.col("__bridge")))
+            .drop("__bucket", "__b_bucket", "__bridge", *[f"__b_{i}" for i in range(len(keys))]))
+
+
 def scd2_history(rows: DataFrame, contract: Contract) -> DataFrame:
     """One row per distinct version of each key with ``valid_from`` (its order value), ``valid_to``
     (the next version's) and ``is_current``.  Equal order values collapse to one version, chosen
@@ -65,10 +90,9 @@ def scd2_history(rows: DataFrame, contract: Contract) -> DataFrame:
     rest = [c for c in cols if c not in keys and c != order]
     timed = rows.where(F.col(order).isNotNull()).select(*cols)
     versions = latest_per_key(timed, keys + [order], order, rest)
-    w = Window.partitionBy(*keys).orderBy(order)
-    return versions.select(
+    return next_in_key(versions, keys, order, "valid_to").select(
         *cols,
         F.col(order).alias("valid_from"),
-        F.lead(order).over(w).alias("valid_to"),
-        F.lead(order).over(w).isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )

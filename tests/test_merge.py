@@ -44,3 +44,22 @@ def test_control_tables_setup_is_repeatable(spark, lake_base):
     for name, schema in CONTROL_SCHEMAS.items():
         df = lake.control(name)
         assert df.count() == 0 and [f.name for f in df.schema.fields] == schema.fieldNames()
+
+
+def test_next_in_key_against_brute_force(spark):
+    import random
+    from datetime import timedelta
+
+    from intake.plans.merge import next_in_key
+
+    rnd = random.Random(5)
+    base = datetime(2026, 1, 1)
+    rows = {}
+    for _ in range(400):
+        k = rnd.choice(["hot", "hot", "hot", "a", "b", None])
+        rows[(k, base + timedelta(hours=rnd.randint(0, 24 * 20), seconds=rnd.randint(0, 59)))] = None
+    df = spark.createDataFrame(list(rows), "k string, t timestamp")
+    got = {(r.k, r.t): r.nxt for r in next_in_key(df, ["k"], "t", "nxt", bucket_seconds=3600).collect()}
+    for (k, t) in rows:
+        later = [t2 for (k2, t2) in rows if k2 == k and t2 > t]
+        assert got[(k, t)] == (min(later) if later else None)
