@@ -85,3 +85,18 @@ def test_results_do_not_depend_on_partitioning(spark, folder):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == again
     assert F is not None
+
+
+def test_distinct_key_estimates_are_within_ten_percent(spark, folder):
+    from intake.functions.rules import is_valid
+    from intake.jobs import scans
+    from intake.jobs.common import current_contracts
+
+    approx = {r.file_path: r.approx_keys for r in scans.approx_distinct_keys_per_file(spark, folder).collect()}
+    for c in current_contracts(spark, folder):
+        if c.dataset not in scans.DEDUP_DATASETS:
+            continue
+        rows = scans.checked_rows(spark, folder, c, keep_parse_errors=True).where(is_valid())
+        exact = rows.groupBy("_source_file").agg(F.count_distinct(F.struct(*c.dedup_keys)).alias("n")).collect()
+        for r in exact:
+            assert abs(approx[r._source_file] - r.n) <= 0.1 * r.n
