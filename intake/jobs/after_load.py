@@ -14,7 +14,6 @@ from intake.contract import ERRORS_COLUMN
 from intake.functions.rules import is_valid, with_errors
 from intake.jobs.common import Workspace, contract_versions, workspace
 from intake.jobs.rule_reports import reason_codes
-from intake.jobs.scans import listed_rows
 from intake.plans import ingest
 from intake.plans.merge import merge_latest, scd2_history
 from intake.plans.lake import ARCHIVE, AUDIT, ERRORS, LoadInterrupted
@@ -205,17 +204,14 @@ def resume_after_interrupted_load(spark: SparkSession, folder: str, stop_after_w
 def failing_file_isolation(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger files that break a FAILFAST read, with their number of malformed data lines.
 
-    Every line is checked in the same scan, so the failing files come from
-    one aggregation rather than repeated reads of smaller groups; the other
-    files load and the failing ones get FAILED audit, error and registry rows.
+    Every line is checked in the load's own scan, so the failing files come
+    from the per-file counts of that scan rather than from repeated reads of
+    smaller groups; the other files load and the failing ones get FAILED
+    audit, error and registry rows.
     """
     ws = workspace(spark, folder)
     result = ws.run(run_mode="ONE", dataset="ledger_entry")
-    c = ws.contract("ledger_entry")
-    malformed = listed_rows(spark, folder, c, apply_failfast=False).where("_malformed").groupBy(
-        F.col("_source_file").alias("file_path")).agg(F.count(F.lit(1)).alias("malformed_lines"))
-    failed = result.outcomes.where(F.col("status") == "FAILED").select("file_path")
-    return failed.join(malformed, "file_path").select("file_path", "malformed_lines")
+    return result.outcomes.where(F.col("status") == "FAILED").select("file_path", "malformed_lines")
 
 
 def additive_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:

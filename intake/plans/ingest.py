@@ -257,7 +257,8 @@ def _all_failed(files: DataFrame, message: str) -> DataFrame:
         "dataset", "file_id", "file_path", "file_name", "file_size", "run_id",
         F.lit("FAILED").alias("status"), F.lit(0).cast("long").alias("record_count"),
         F.lit(0).cast("long").alias("valid_count"), F.lit(0).cast("long").alias("invalid_count"),
-        F.lit(0).cast("long").alias("silver_count"), F.lit(message[:2000]).alias("message"),
+        F.lit(0).cast("long").alias("silver_count"), F.lit(None).cast("long").alias("malformed_lines"),
+        F.lit(message[:2000]).alias("message"),
     )
 
 
@@ -327,6 +328,7 @@ def load_dataset(contract: Contract, landing: LandingZone, files: DataFrame, lak
             F.when(failed, zero).otherwise(records - invalid).alias("valid_count"),
             F.when(failed, zero).otherwise(invalid).alias("invalid_count"),
             F.when(failed, zero).otherwise(F.coalesce(F.col("__silver"), zero)).alias("silver_count"),
+            F.coalesce(F.col("__malformed"), zero).alias("malformed_lines"),
             F.when(failed, F.concat(F.lit("FAILFAST: "), F.col("__malformed").cast("string"),
                                     F.lit(" malformed line(s) in file"))).alias("message"),
         )

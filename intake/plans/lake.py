@@ -93,6 +93,7 @@ CONTROL_SCHEMAS = {
         T.StructField("valid_count", T.LongType()),
         T.StructField("invalid_count", T.LongType()),
         T.StructField("silver_count", T.LongType()),
+        T.StructField("malformed_lines", T.LongType()),
         T.StructField("message", T.StringType()),
         T.StructField("ingested_at", T.TimestampType()),
     ]),
