@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 # Accepted text forms, as Java regular expressions.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+ZERO_TEXT = r"^[+-]?(0+(\.0*)?|\.0+)([eE][+-]?[0-9]+)?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIMESTAMP_TEXT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -75,7 +76,10 @@ def convert(raw: Column, dtype: T.DataType, *, fmt: str | None = None, fixed: bo
                          F.regexp_extract(raw, FIXED_DECIMAL_TEXT, 2)),
             ).otherwise(raw)
         return _guarded(text, INTEGER_TEXT, dtype)
-    if isinstance(dtype, (T.DecimalType, T.DoubleType, T.FloatType)):
+    if isinstance(dtype, T.DecimalType):
+        # a zero with any exponent is 0, which Spark's cast refuses when the exponent is out of range
+        return F.when(raw.rlike(ZERO_TEXT), F.lit(0).cast(dtype)).otherwise(_guarded(raw, NUMBER_TEXT, dtype))
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return _guarded(raw, NUMBER_TEXT, dtype)
     if isinstance(dtype, T.BooleanType):
         low = F.lower(raw)
