@@ -37,7 +37,9 @@ def iso_timestamp(raw: Column) -> Column:
 
     Text without a zone is UTC, whatever the session time zone is.
     """
-    with_time = F.when(raw.rlike(DATE_TEXT), F.concat(raw, F.lit("T00:00:00"))).otherwise(raw)
+    # seconds are optional in the text but Spark's cast needs them before a zone
+    seconds = F.regexp_replace(raw, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-].*)?$", "$1:00$2")
+    with_time = F.when(raw.rlike(DATE_TEXT), F.concat(raw, F.lit("T00:00:00"))).otherwise(seconds)
     zoned = F.when(with_time.rlike(ZONE_SUFFIX), with_time).otherwise(F.concat(with_time, F.lit("Z")))
     return F.when(raw.rlike(TIMESTAMP_TEXT), zoned.try_cast(T.TimestampType()))
 
