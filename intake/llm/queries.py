@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intake.llm import packing, quality_classifier, quality_rules, simhash, tokens
-from intake.llm.tables import read
+from intake.llm import embedding_join, packing, quality_classifier, quality_rules, simhash, token_counts, tokens, toxicity, warc
+from intake.llm.tables import read, shared_path
 from intake.llm.text_stats import COUNTS
 
 SEQUENCE_TOKENS = 1024
@@ -54,3 +54,37 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_model(docs, read(spark, folder, "labels"))
     scored = docs.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), quality_classifier.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= LIKELY).cast("int"))
+
+
+def count_section_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each line of each document; a token that crosses a line break belongs to the line where it starts."""
+    counted = token_counts.count_tokens(read(spark, folder, "documents"))
+    return counted.select(F.col("id").alias("doc_id"), "section", "start", "end", "n_tokens")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The likelihood that each document is toxic, and its offending sentences, learned outside the held-out fold."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    model = toxicity.train(docs, labels.where(~held_out("doc_id", 3, 1)), "toxic")
+    scored = docs.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), toxicity.score(F.col("text"), model).alias("found"))
+    return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= LIKELY).cast("int").alias("predicted"),
+                         "found.sentences")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as the archives give it back: written as WARC records, then read again."""
+    path = shared_path(spark, "archive")
+    warc.write_archive(read(spark, folder, "pages"), path)
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(name, r"^<urn:page:(-?\d+)", 1).try_cast("long")
+
+    return warc.read_archive(spark, path).select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                                                 page("refers_to").alias("refers_to"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of each embedding; the smallest id of a group is kept."""
+    found = embedding_join.near_duplicates(read(spark, folder, "embeddings"), min_cosine=0.9)
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
