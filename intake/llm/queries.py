@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intake.llm import embedding_join, packing, quality_classifier, quality_rules, simhash, token_counts, tokens, toxicity, warc
+from intake.llm import (cross_entropy, embedding_join, packing, quality_classifier, quality_rules, sentence_pieces, simhash,
+                        token_counts, tokens, toxicity, warc)
 from intake.llm.tables import read, shared_path
 from intake.llm.text_stats import COUNTS
 
@@ -88,3 +89,17 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = embedding_join.near_duplicates(read(spark, folder, "embeddings"), min_cosine=0.9)
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of each document, with length and checksum of the text that they decode to."""
+    encoded = sentence_pieces.encode(read(spark, folder, "documents")).withColumn("text", sentence_pieces.decode(F.col("ids")))
+    return encoded.select(F.col("id").alias("doc_id"), "ids", F.size("ids").alias("n_ids"), F.char_length("text").alias("decoded_chars"),
+                          F.crc32("text").alias("decoded_crc32"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """How much closer each document is to those marked as good than to the corpus at large; lower is closer."""
+    docs = read(spark, folder, "documents")
+    good = docs.join(read(spark, folder, "labels").where("quality = 1"), "doc_id", "left_semi")
+    return cross_entropy.score(docs, target=good, background=docs).withColumnRenamed("id", "doc_id")

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from intake.plans.lake import checkpoint_dir
@@ -30,3 +33,21 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     path = shared_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def blocks_of(batches: Iterator[pa.RecordBatch], size_limit: int) -> Iterator[tuple[int, list, list[str]]]:
+    """(block number, ids, texts) for runs of (id, text) rows with about ``size_limit`` characters.
+
+    A task numbers its blocks by itself, so a table read again gives the same blocks.
+    """
+    block, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
+    for batch in batches:
+        for key, text in zip(batch.column(0), batch.column(1)):
+            ids.append(key.as_py())
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if size >= size_limit:
+                yield block, ids, texts
+                block, ids, texts, size = block + 1, [], [], 0
+    if ids:
+        yield block, ids, texts
