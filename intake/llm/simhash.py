@@ -86,7 +86,7 @@ def ball_links(nodes: DataFrame, max_bits: int) -> DataFrame:
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, prints in _runs(batches, 1):
-            near = (keys[1:] == keys[:-1]) & (np.bitwise_count(prints[1:] ^ prints[:-1]) <= max_bits)
+            near = (keys[1:] == keys[:-1]) & (_distance(prints[1:], prints[:-1]) <= max_bits)
             yield _batch(("a", "b"), *np.unique(np.stack([prints[:-1][near], prints[1:][near]]), axis=1))
 
     emitted = screen(nodes, max_bits).mapInArrow(variants, "variant long, fingerprint long")
@@ -121,7 +121,7 @@ def screen(nodes: DataFrame, max_bits: int) -> DataFrame:
             sizes = np.diff(np.r_[starts, len(keys)])
             passed = np.repeat(sizes > NEIGHBOURS + 1, sizes)
             for k in range(1, min(NEIGHBOURS, len(keys) - 1) + 1):
-                near = (keys[k:] == keys[:-k]) & (np.bitwise_count(prints[k:] ^ prints[:-k]) <= max_bits)
+                near = (keys[k:] == keys[:-k]) & (_distance(prints[k:], prints[:-k]) <= max_bits)
                 passed[k:] |= near
                 passed[:-k] |= near
             yield _batch(("fingerprint",), np.unique(prints[passed]))
@@ -130,6 +130,11 @@ def screen(nodes: DataFrame, max_bits: int) -> DataFrame:
     return _by_key(emitted, "half").mapInArrow(partners, "fingerprint long").distinct()
 
 
+def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Bits that differ; of a signed number, numpy would count the bits of the absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _masks(bits: int, radius: int) -> np.ndarray:
     """All patterns of at most ``radius`` of the lowest ``bits`` bits."""
     found = [sum(1 << k for k in flips) for r in range(radius + 1) for flips in combinations(range(bits), r)]
