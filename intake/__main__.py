@@ -48,7 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     landing = LandingZone(zone.files, zone.lines, lake.control("ingestion_archive"))
     result = ingest.run(spark, landing, contracts, lake, run_mode="ONE" if args.dataset else "ALL",
                         dataset=args.dataset, archive=not args.no_archive)
-    result.result().orderBy("dataset", "file_path").show(1000, truncate=False)
+    outcomes = result.result().groupBy("dataset", "status").count().orderBy("dataset", "status").collect()
+    for dataset, status, files in outcomes:
+        print(f"{dataset}: {files} files {status}")
+    print("The audit table of the lake has a row for each file.")
     print(f"lake: {lake.root}")
     return 1 if result.failed else 0
 

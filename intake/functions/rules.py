@@ -34,6 +34,8 @@ def rule_failure(rule: Rule, contract: Contract) -> Column:
         cond = ~col.rlike(rule.pattern)
     elif rule.rule == "range":
         dtype = contract.column(rule.col).data_type
+        if isinstance(dtype, T.StringType) and all(isinstance(b, (int, float)) for b in (rule.min, rule.max) if b is not None):
+            col, dtype = col.try_cast("double"), T.DoubleType()  # numbers held as text compare as numbers
         parts = []
         if rule.min is not None:
             parts.append(col < _bound(rule.min, dtype))

@@ -29,9 +29,9 @@ def listed_rows(spark: SparkSession, folder: str, contract: Contract, *, mode: s
     landing = LandingZone.from_folder(spark, folder)
     listed = landing.listed([contract])
     rows = scan_listed(contract, landing, listed, mode=mode, keep_raw=keep_raw)
-    if apply_failfast and (mode or contract.mode).upper() == "FAILFAST":
+    if apply_failfast and contract.file_format == "delimited" and (mode or contract.mode).upper() == "FAILFAST":
         failing = rows.where(F.col(MALFORMED)).select("file_id").distinct()
-        rows = join_small(rows, failing, "file_id", "left_anti")
+        rows = rows.join(failing, "file_id", "left_anti")
     return rows
 
 

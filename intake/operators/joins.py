@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Broadcast a per-file table only up to this many rows (about 100 bytes a row).
-BROADCAST_ROW_LIMIT = 2_000_000
+# Broadcast a per-file table only up to this many rows.  Paths and run ids take at most about
+# a kilobyte a row, so this is 50 MB at most.
+BROADCAST_ROW_LIMIT = 50_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", *,

@@ -248,7 +248,7 @@ def archive_files(lake: Lake, done: DataFrame, contracts: list[Contract], when:
     except Exception as exc:
         lake.append_control(ERRORS, moves.select(
             "run_id", "dataset", "file_path", _ts(when).alias("error_ts"),
-            F.lit(ARCHIVE_FAILURE).alias("error_type"), F.lit(str(exc)[:2000]).alias("error_message"),
+            F.lit(ARCHIVE_FAILURE).alias("error_type"), F.lit(str(exc)).alias("error_message"),
         ))
 
 
@@ -258,7 +258,7 @@ def _all_failed(files: DataFrame, message: str) -> DataFrame:
         F.lit("FAILED").alias("status"), F.lit(0).cast("long").alias("record_count"),
         F.lit(0).cast("long").alias("valid_count"), F.lit(0).cast("long").alias("invalid_count"),
         F.lit(0).cast("long").alias("silver_count"), F.lit(None).cast("long").alias("malformed_lines"),
-        F.lit(message[:2000]).alias("message"),
+        F.lit(message).alias("message"),
     )
 
 
@@ -299,7 +299,7 @@ def load_dataset(contract: Contract, landing: LandingZone, files: DataFrame, lak
             F.count_if(F.col("_malformed")).alias("__malformed"),
             silver_rows.alias("__silver"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
-        failfast = contract.mode == "FAILFAST"
+        failfast = contract.mode == "FAILFAST" and contract.file_format == "delimited"
         fails = (F.col("__malformed") > 0) if failfast else F.lit(False)
         totals = stats.agg(
             F.count_if(fails).alias("failing"),
@@ -308,10 +308,12 @@ def load_dataset(contract: Contract, landing: LandingZone, files: DataFrame, lak
         kept = rows
         if totals["failing"]:
             failing = stats.where(fails).select("file_id")
-            kept = join_small(rows, failing, "file_id", "left_anti", small_rows=totals["failing"])
+            kept = rows.join(failing, "file_id", "left_anti")
         # bronze: every parsed row, before validation results are used
-        lake.write(kept.select(*contract.layer_columns), lake.layer_path(contract, "bronze"),
-                   mode=contract.write_mode)
+        mode = contract.write_mode
+        if totals["failing"] and mode == "overwrite" and totals["failing"] == files.count():
+            mode = "append"  # no file succeeded, so there is nothing to replace the table with
+        lake.write(kept.select(*contract.layer_columns), lake.layer_path(contract, "bronze"), mode=mode)
         silver = dedup_contract(kept.where(~bad), contract, scope=["file_id"])
         lake.write(silver.select(*contract.layer_columns), lake.layer_path(contract, "silver"))
         if totals["invalid"]:

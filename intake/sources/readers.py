@@ -173,7 +173,8 @@ def read_json_lines(contract: Contract, lines: DataFrame, carry: list[str] | Non
         [T.StructField(c.name, _json_field_type(c.data_type)) for c in contract.data_columns]
         + [T.StructField(_JSON_CORRUPT, T.StringType())]
     )
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _JSON_CORRUPT}
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _JSON_CORRUPT,
+            "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = recs.withColumn("__obj", F.from_json(F.col("__text"), schema, opts))
     struct = F.col("__obj")
     typed, bad = _typed_json(contract, struct, _session_tz(lines))
@@ -197,8 +198,7 @@ def read_json_documents(contract: Contract, lines: DataFrame, carry: list[str] |
     element = T.StructType([T.StructField(c.name, _json_field_type(c.data_type)) for c in contract.data_columns])
     as_array = F.from_json(F.col("__text"), T.ArrayType(element))
     as_object = F.from_json(F.col("__text"), element)
-    body = F.ltrim(F.col("__text"))
-    elements = F.when(body.startswith("["), as_array).otherwise(
+    elements = F.when(F.col("__text").rlike(r"^\s*\["), as_array).otherwise(
         F.when(as_object.isNotNull(), F.array(as_object))
     )
     invalid = elements.isNull()
