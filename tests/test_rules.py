@@ -39,3 +39,17 @@ def test_empty_value_list_fails_every_non_null(spark):
     c = contract(validations=[{"rule": "in", "col": "tier", "values": []}])
     got = _errors(spark, c, [("a", 1, "A", None), ("b", 1, None, None)], "id string, age int, tier string, seen_at timestamp")
     assert got == [["tier:IN_SET"], []]
+
+
+def test_numeric_range_on_a_text_column_compares_numbers(spark):
+    c = contract(validations=[{"rule": "range", "col": "tier", "min": 0, "max": 120}])
+    rows = [("a", 1, text, None) for text in ("30", "100", "121", "-1", None)]
+    got = _errors(spark, c, rows, "id string, age int, tier string, seen_at timestamp")
+    assert got == [[], [], ["tier:RANGE"], ["tier:RANGE"], []]
+
+
+def test_number_text_with_a_line_break_does_not_match(spark):
+    from intake.functions.convert import INTEGER_TEXT
+
+    rows = spark.createDataFrame([("12",), ("12\n",)], "t string")
+    assert [r[0] for r in rows.select(rows.t.rlike(INTEGER_TEXT)).collect()] == [True, False]
