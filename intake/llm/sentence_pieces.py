@@ -1,19 +1,21 @@
 """SentencePiece encoding of whole texts, as a relational lattice of words and pieces.
 
 Each word is exploded into its substrings, these are joined to the table of pieces, and the
-pieces found, grouped by word again, are folded into the word's encoding.  No piece spans
-two words, so the words of a text are encoded one by one.
+pieces found, grouped by word again, are folded into the word's encoding.  A word ends where no
+piece holds the two characters on both sides, so the words of a text are encoded one by one.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ from intake.llm.tables import blocks_of
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-BLOCK_CHARS = 8_000_000  # texts that share one list of distinct words
+BLOCK_CHARS = 32_000_000  # texts that share one list of distinct words
+SHARED_PARTITIONS = 1000  # input partitions that share the encoding of a word
+LATTICE_GROWTH = 8  # a word grows so much in the lattice that its rows are dealt over this many times more partitions
 WINDOW = 128  # characters; longer words are exploded window by window
 
 
@@ -63,6 +66,40 @@ def piece_table(path: str) -> list[tuple[str, int, float]]:
     return [(p, *v) for p, v in found.items() if reached(p)]
 
 
+@cache
+def _neighbours(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each character, 0 if it is in no piece, and which two follow one another in some piece."""
+    pieces = [p for p, _, _ in piece_table(path)]
+    characters = sorted({ord(c) for p in pieces for c in p})
+    numbers = np.zeros(0x110000, np.int32)
+    numbers[characters] = np.arange(1, len(characters) + 1)
+    joined = np.zeros((len(characters) + 1,) * 2, bool)
+    for p in pieces:
+        at = numbers[[ord(c) for c in p]]
+        joined[at[:-1], at[1:]] = True
+    return numbers, joined
+
+
+def words_of(text: str, path: str) -> list[str]:
+    """``text`` with SPACE for spaces, cut wherever no piece can reach across."""
+    if not text:
+        return []
+    numbers, joined = _neighbours(path)
+    marked = SPACE + text.replace(" ", SPACE)
+    at = numbers[np.frombuffer(marked.encode("utf-32-le"), "<u4")]
+    cuts = (np.flatnonzero(~joined[at[:-1], at[1:]]) + 1).tolist()
+    return [marked[a:b] for a, b in zip([0, *cuts], [*cuts, len(marked)])]
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed, all low bytes first: most numbers are small."""
+    return zstandard.compress(numbers.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), "u1").reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
 def fold_merges(edges: Column, length: Column) -> Column:
     """The ids of a word under a model of merges.
 
@@ -95,17 +132,18 @@ def fold_viterbi(edges: Column, length: Column) -> Column:
     return F.get(F.aggregate(ordered, first, extend), length).ids
 
 
-def encode_words(words: DataFrame, keys: list[str], pieces: DataFrame, longest: int, fold=fold_merges) -> DataFrame:
-    """(keys, ids) for words given as (keys, at, text, own, length).
+def encode_words(words: DataFrame, keys: list[str], pieces: DataFrame, longest: int, fold=fold_merges, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(keys, carry, ids) for words given as (keys, carry, at, text, own, length).
 
     ``text`` begins at character ``at`` of a word of ``length`` characters, and the first ``own``
     characters of it start substrings here; a long word has several such rows.
-    A character that is no piece gives the ids of its bytes.
+    A character that is no piece gives the ids of its bytes.  The columns ``carry`` travel with a word's first character.
     """
-    starts = words.select(*keys, "length", "at", "text", F.explode(F.sequence(F.lit(0), F.col("own") - 1)).alias("from"))
+    starts = words.select(*keys, *carry, "length", "at", "text", F.explode(F.sequence(F.lit(0), F.col("own") - 1)).alias("from"))
     room = F.least(F.lit(longest), F.char_length("text") - F.col("from"))
-    sizes = starts.select(*keys, "length", "at", "text", "from", F.explode(F.sequence(F.lit(1), room)).alias("size"))
-    exploded = sizes.select(*keys, "length", (F.col("at") + F.col("from")).alias("start"), "size",
+    sizes = starts.select(*keys, *carry, "length", "at", "text", "from", F.explode(F.sequence(F.lit(1), room)).alias("size"))
+    first = (F.col("at") == 0) & (F.col("from") == 0) & (F.col("size") == 1)
+    exploded = sizes.select(*keys, *[F.when(first, F.col(c)).alias(c) for c in carry], "length", (F.col("at") + F.col("from")).alias("start"), "size",
                             F.substring(F.col("text"), F.col("from") + 1, F.col("size")).alias("piece"))
     # The vocabulary is a fixed file of some ten thousand pieces.
     found = exploded.join(F.broadcast(pieces), "piece", "left").where("id is not null or size = 1")
@@ -113,60 +151,74 @@ def encode_words(words: DataFrame, keys: list[str], pieces: DataFrame, longest:
     codes = F.transform(F.sequence(F.lit(1), F.length(octets), F.lit(2)), lambda k: F.conv(F.substring(octets, k, F.lit(2)), 16, 10).cast("int") + 3)
     ids = F.when(F.col("id").isNotNull(), F.array("id")).otherwise(codes)
     rank = -F.coalesce("score", F.lit(-1e6))
-    edges = found.groupBy(*keys, "length").agg(F.collect_list(F.struct(rank.alias("rank"), "start", "size", ids.alias("ids"))).alias("edges"))
-    return edges.select(*keys, fold(F.col("edges"), F.col("length")).alias("ids"))
+    edges = found.groupBy(*keys, "length").agg(F.collect_list(F.struct(rank.alias("rank"), "start", "size", ids.alias("ids"))).alias("edges"),
+                                                *[F.first(c, ignorenulls=True).alias(c) for c in carry])
+    return edges.select(*keys, *carry, fold(F.col("edges"), F.col("length")).alias("ids"))
 
 
 def encode(docs: DataFrame, id: str = "doc_id", text: str = "text", tokenizers: str | None = None) -> DataFrame:
     """(id, ids) with the piece ids of each whole text; a null or empty text has none.
 
-    Documents are gathered into blocks that list their distinct words once.  A block's words
-    go through the lattice in one place, so nothing but the blocks is shuffled, and a word that
-    is frequent everywhere is no hot key.  ``docs`` must give the same rows in the same order
-    when it is read again, as a table does.
+    Documents are gathered into blocks that list their distinct words once.  The lists of many
+    blocks are brought together, so that the lattice sees a word once for all of them, and each
+    block gets the encodings of its words back.  A frequent word counts once a block, and once
+    per SHARED_PARTITIONS in the lattice, so it is no hot key.  ``docs`` must give the same rows in
+    the same order when it is read again, as a table does.
     """
     path = model_path(tokenizers)
     table = piece_table(path)
     longest = max(len(p) for p, _, _ in table)
-    pieces = docs.sparkSession.createDataFrame(table, "piece string, id int, score double")
+    spark = docs.sparkSession
+    pieces = spark.createDataFrame(table, "piece string, id int, score double")
     own = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
 
-    def blocks(listed: bool):
-        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, ids, texts in blocks_of(batches, BLOCK_CHARS):
-                index: dict[str, int] = {}
-                found = [np.array([index.setdefault(w, len(index)) for w in WORD.findall(SPACE + t.replace(" ", SPACE))] if t else [], "<u4").tobytes() for t in texts]
-                last = [pa.array([list(index)], pa.list_(pa.string()))] if listed else [pa.array([ids], pa.list_(pa.int64())), pa.array([found], pa.list_(pa.binary()))]
-                yield pa.RecordBatch.from_arrays([pa.array([block]), *last], names=["block", "words"] if listed else ["block", "doc_ids", "texts"])
-        return split
-
-    listed = own.mapInArrow(blocks(True), "block long, words array<string>").repartition("block")
-    words = listed.select("block", F.posexplode("words").alias("number", "word")).withColumn("length", F.char_length("word"))
-    windows = words.select("block", "number", "length", "word", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(WINDOW))).alias("at"))
-    windows = windows.select("block", "number", "length", "at", F.substring(F.col("word"), F.col("at") + 1, F.lit(WINDOW + longest - 1)).alias("text"),
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, _, texts in blocks_of(batches, BLOCK_CHARS):
+            words = list(dict.fromkeys(chain.from_iterable(words_of(t, path) for t in texts)))
+            for start in range(0, len(words), 10_000):
+                some = words[start:start + 10_000]
+                yield pa.RecordBatch.from_arrays([pa.array([block] * len(some)), pa.array(range(start, start + len(some)), pa.int32()), pa.array(some, pa.string())],
+                                                 names=["block", "number", "word"])
+
+    def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, ids, texts in blocks_of(batches, BLOCK_CHARS):
+            index: dict[str, int] = {}
+            found = [np.array([index.setdefault(w, len(index)) for w in words_of(t, path)], "<u4") for t in texts]
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([ids], pa.list_(pa.int64())), pa.array([[len(f) for f in found]], pa.list_(pa.int64())),
+                                              pa.array([_packed(np.concatenate(found))], pa.binary())], names=["block", "doc_ids", "sizes", "numbers"])
+
+    listed = own.mapInArrow(list_words, "block long, number int, word string")
+    digest = F.unhex(F.md5(F.encode("word", "UTF-8")))
+    partitions = LATTICE_GROWTH * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = listed.withColumn("share", F.floor(F.shiftright("block", 32) / SHARED_PARTITIONS)).repartition(partitions, digest, "share").withColumn("digest", digest)
+    words = dealt.groupBy("digest", "share").agg(F.first("word").alias("word"), F.collect_list(F.struct("block", "number")).alias("places"))
+    words = words.withColumn("length", F.char_length("word"))
+    windows = words.select("digest", "share", "places", "length", "word", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(WINDOW))).alias("at"))
+    windows = windows.select("digest", "share", "places", "length", "at", F.substring(F.col("word"), F.col("at") + 1, F.lit(WINDOW + longest - 1)).alias("text"),
                              F.least(F.lit(WINDOW), F.col("length") - F.col("at")).alias("own"))
-    encoded = encode_words(windows, ["block", "number"], pieces, longest).groupBy("block").agg(
+    encoded = encode_words(windows, ["digest", "share"], pieces, longest, carry=("places",)).select("ids", F.inline("places")).groupBy("block").agg(
         F.sort_array(F.collect_list(F.struct("number", "ids"))).alias("encoded"))
-    numbered = own.mapInArrow(blocks(False), "block long, doc_ids array<long>, texts array<binary>")
+    numbered = own.mapInArrow(number_words, "block long, doc_ids array<long>, sizes array<long>, numbers binary")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                doc_ids, texts, lists = (batch.column(c)[k].values for c in range(3))
+                doc_ids, sizes, lists = (batch.column(c)[k].values for c in (0, 1, 3))
+                numbers = _unpacked(batch.column(2)[k].as_py())
+                ends_of_texts = np.r_[0, sizes.to_numpy().cumsum()]
                 offsets = np.zeros(1, np.int64) if lists is None else lists.offsets.to_numpy().astype(np.int64)
                 values = None if lists is None else lists.values.to_numpy()
                 lengths = np.diff(offsets)
-                for start in range(0, len(texts), 500):
-                    given = [np.frombuffer(t.as_buffer(), "<u4") for t in texts[start:start + 500]]
-                    numbers = np.concatenate(given).astype(np.int64)
-                    n = lengths[numbers]
+                for start in range(0, len(doc_ids), 500):
+                    texts = ends_of_texts[start:start + 501]
+                    given = numbers[texts[0]:texts[-1]]
+                    n = lengths[given]
                     ends = n.cumsum()
-                    ids = values[np.repeat(offsets[numbers] - ends + n, n) + np.arange(n.sum())] if len(numbers) else np.zeros(0, np.int32)
-                    bounds = np.r_[0, ends][np.r_[0, np.cumsum([len(g) for g in given])]]
-                    rows = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+                    ids = values[np.repeat(offsets[given] - ends + n, n) + np.arange(n.sum())] if len(given) else np.zeros(0, np.int32)
+                    rows = pa.ListArray.from_arrays(pa.array(np.r_[0, ends][texts - texts[0]], pa.int32()), pa.array(ids, pa.int32()))
                     yield pa.RecordBatch.from_arrays([doc_ids[start:start + 500], rows], names=["id", "ids"])
 
-    joined = numbered.join(encoded, "block", "left").select("doc_ids", "texts", F.col("encoded.ids").alias("lists"))
+    joined = numbered.join(encoded, "block", "left").select("doc_ids", "sizes", "numbers", F.col("encoded.ids").alias("lists"))
     return joined.mapInArrow(assemble, "id long, ids array<int>")
 
 
@@ -176,8 +228,13 @@ def decode(ids: Column, tokenizers: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
-        known = surfaces(path)
-        found = [b"".join([known[k] for k in ids or ()]).decode(errors="replace").replace(SPACE, " ") for ids in lists.to_pylist()]
-        return pa.array([t.removeprefix(" ") for t in found], pa.string())
+        # The surfaces taken one after another lie in one buffer, already joined.
+        taken = pa.array(surfaces(path), pa.large_binary()).take(lists.flatten())
+        _, offsets, data = taken.buffers()
+        ids_before = np.r_[0, pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).cumsum()]
+        ends = np.frombuffer(offsets, np.int64)[ids_before].tolist() if len(taken) else [0] * len(ids_before)
+        joined = memoryview(data or b"")
+        found = [str(joined[a:b], "utf-8", "replace").replace(SPACE, " ").removeprefix(" ") for a, b in zip(ends, ends[1:])]
+        return pa.array(found, pa.string())
 
     return text.asNondeterministic()(ids)
