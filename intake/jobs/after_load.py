@@ -244,21 +244,34 @@ def additive_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("phone_rows"), zero).alias("phone_rows"))
 
 
+def _valid_members(ws: Workspace) -> DataFrame:
+    """Load the member feed; every valid row of every file, before dedup within a file."""
+    ws.run(run_mode="ONE", dataset="member")
+    c = ws.contract("member")
+    return with_errors(ws.lake.read_layer(c, "bronze"), c).where(is_valid())
+
+
 def silver_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge valid member rows of all pending files into one current row per member_id."""
+    """Merge valid member rows of all pending files into one current row per member_id.
+
+    The earlier half of the deliveries is merged first; the later half then updates its keys.
+    """
     ws = workspace(spark, folder)
-    ws.run(run_mode="ONE", dataset="member")
+    valid = _valid_members(ws)
     c = ws.contract("member")
-    incoming = ws.lake.read_layer(c, "bronze")
-    valid = with_errors(incoming, c).where(is_valid()).select(*c.declared_names)
-    table_path = merge_latest(ws.lake, c, valid)
+    delivered = ws.landing.files.groupBy(F.col("file_path").alias("_source_file")).agg(F.min("modified_at").alias("_delivered"))
+    rows = valid.join(delivered, "_source_file", "left")
+    middle = rows.agg(F.percentile_approx("_delivered", 0.5)).first()[0]
+    later = F.coalesce(F.col("_delivered") > F.lit(middle), F.lit(False))
+    for batch in (~later, later):
+        table_path = merge_latest(ws.lake, c, rows.where(batch).select(*c.declared_names))
     return ws.lake.read_path(table_path).select(*c.declared_names)
 
 
 def silver_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Full member history: one row per distinct version with its validity interval."""
+    """Full member history: one row per distinct version with its validity interval.
+
+    It is built from all valid rows, since silver keeps one row per member and file.
+    """
     ws = workspace(spark, folder)
-    ws.run(run_mode="ONE", dataset="member")
-    c = ws.contract("member")
-    silver = ws.lake.read_layer(c, "silver")
-    return scd2_history(silver, c)
+    return scd2_history(_valid_members(ws), ws.contract("member"))

@@ -24,7 +24,8 @@ def listed_rows(spark: SparkSession, folder: str, contract: Contract, *, mode: s
                 keep_raw: bool = False, apply_failfast: bool = True) -> DataFrame:
     """Parsed rows of every listed file of the contract's dataset.
 
-    Under FAILFAST, files with a malformed line are left out entirely.
+    Under FAILFAST, files with a malformed line are left out entirely.  Rules that
+    use the load time or run id see the present time and NULL.
     """
     landing = LandingZone.from_folder(spark, folder)
     listed = landing.listed([contract])
@@ -32,7 +33,7 @@ def listed_rows(spark: SparkSession, folder: str, contract: Contract, *, mode: s
     if apply_failfast and contract.file_format == "delimited" and (mode or contract.mode).upper() == "FAILFAST":
         failing = rows.where(F.col(MALFORMED)).select("file_id").distinct()
         rows = rows.join(failing, "file_id", "left_anti")
-    return rows
+    return rows.withColumns({"_ingest_ts": F.current_timestamp(), "_run_id": F.lit(None).cast("string")})
 
 
 def checked_rows(spark: SparkSession, folder: str, contract: Contract, *, keep_parse_errors: bool = False) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intake.contract import ERRORS_COLUMN, Contract, ContractError
+from intake.contract import ERRORS_COLUMN, RAW_LINE_COLUMN, Contract, ContractError
 from intake.functions.rules import errors_column, with_errors
 from intake.operators.dedup import dedup_contract
 from intake.operators.joins import join_small
@@ -79,6 +79,8 @@ def preflight(spark: SparkSession, contracts: list[Contract]) -> None:
         for name in ("_source_file", "_run_id"):
             empty = empty.withColumn(name, F.lit(None).cast("string"))
         empty = empty.withColumn("_ingest_ts", F.lit(None).cast("timestamp"))
+        if c.file_format == "fixed":
+            empty = empty.withColumn(RAW_LINE_COLUMN, F.lit(None).cast("string"))
         try:
             checked = empty.withColumn(ERRORS_COLUMN, errors_column(c))
             dedup_contract(checked, c, scope=["_source_file"]).schema
@@ -267,7 +269,7 @@ def parse_batch(contract: Contract, landing: LandingZone, files: DataFrame, batc
     """Parsed rows of ``files`` with lineage and ``_errors`` (not yet split or written)."""
     per_file = files.withColumn("_run_id", F.col("run_id"))
     parsed = scan_files(contract, landing, per_file, extra=["_run_id"], files_rows=files_rows, mode=mode)
-    return with_errors(parsed, contract).withColumn("_ingest_ts", _ts(batch_ts))
+    return with_errors(parsed.withColumn("_ingest_ts", _ts(batch_ts)), contract)  # rules may use the load time
 
 
 def load_dataset(contract: Contract, landing: LandingZone, files: DataFrame, lake: Lake, batch_ts: datetime, *,

@@ -57,12 +57,13 @@ def merge_latest(lake: Lake, contract: Contract, incoming: DataFrame, *, table_p
 def next_in_key(df: DataFrame, keys: list[str], order: str, out: str, *, bucket_seconds: int = 86_400) -> DataFrame:
     """Add ``out``: the next greater ``order`` value among rows of the same key (NULL for the last).
 
-    ``order`` values must be unique within a key.  A key's rows are split
+    ``order`` values must be unique within a key; NULL comes before all others.  A key's rows are split
     into time buckets so a hot key is spread over many tasks: the next value
     is found inside the bucket, and the last row of a bucket takes the first
     value of the key's next non-empty bucket from a small per-bucket table.
     """
-    bucket = F.floor(F.unix_micros(F.col(order)) / F.lit(bucket_seconds * 1_000_000))
+    before_all = F.lit(-2**62)
+    bucket = F.coalesce(F.floor(F.unix_micros(F.col(order)) / F.lit(bucket_seconds * 1_000_000)), before_all)
     staged = df.withColumn("__bucket", bucket)
     firsts = staged.groupBy(*keys, "__bucket").agg(F.min(order).alias("__first"))
     bridges = firsts.select(
@@ -82,14 +83,14 @@ def next_in_key(df: DataFrame, keys: list[str], order: str, out: str, *, bucket_
 def scd2_history(rows: DataFrame, contract: Contract) -> DataFrame:
     """One row per distinct version of each key with ``valid_from`` (its order value), ``valid_to``
     (the next version's) and ``is_current``.  Equal order values collapse to one version, chosen
-    like the dedup tie-break; rows without an order value cannot be placed in time and are left out.
+    like the dedup tie-break.  Rows without an order value count as one version before all dated ones,
+    with a NULL ``valid_from``.
     """
     keys = list(contract.dedup_keys)
     order = contract.dedup_order_col
     cols = [c for c in contract.declared_names if c != CORRUPT_COLUMN]
     rest = [c for c in cols if c not in keys and c != order]
-    timed = rows.where(F.col(order).isNotNull()).select(*cols)
-    versions = latest_per_key(timed, keys + [order], order, rest)
+    versions = latest_per_key(rows.select(*cols), keys + [order], order, rest)
     return next_in_key(versions, keys, order, "valid_to").select(
         *cols,
         F.col(order).alias("valid_from"),

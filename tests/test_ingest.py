@@ -111,3 +111,18 @@ def test_large_backlog_path_gives_the_same_outcomes(spark, lake_base):
     strip = lambda rows: {p: (r.status, r.record_count, r.valid_count, r.invalid_count, r.silver_count)
                           for p, r in rows.items()}
     assert strip(cached) == strip(uncached)
+
+
+def test_rules_may_use_load_time_and_raw_line(spark, lake_base):
+    rules = [{"rule": "expr", "expression": "seen_at <= _ingest_ts", "message": "FUTURE"}]
+    lines = ["id,age,tier,seen_at", "p1,1,A,2026-01-01", "p2,2,A,2999-01-01"]
+    lake = Lake.fresh(spark, lake_base)
+    got = _run(spark, lake, landing(spark, {"landing/people/a.csv": lines}), contract(validations=rules))
+    assert (got["landing/people/a.csv"].valid_count, got["landing/people/a.csv"].invalid_count) == (1, 1)
+
+    fixed = contract(dataset="cards", file_format="fixed", landing_path="landing/cards/",
+                     fixed_layout=[{"name": "id", "type": "string", "start": 1, "length": 2},
+                                   {"name": "seen_at", "type": "string", "start": 3, "length": 2}],
+                     validations=[{"rule": "expr", "expression": "length(_raw_line) = 4", "message": "LENGTH"}])
+    got = _run(spark, Lake.fresh(spark, lake_base), landing(spark, {"landing/cards/a.txt": ["p101", "p2"]}, start_id=9), fixed)
+    assert (got["landing/cards/a.txt"].valid_count, got["landing/cards/a.txt"].invalid_count) == (1, 1)

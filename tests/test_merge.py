@@ -34,7 +34,8 @@ def test_history_intervals(spark):
     assert hist[("a", datetime(2026, 1, 1))] == (datetime(2026, 1, 3), False, 1)
     assert hist[("a", datetime(2026, 1, 3))] == (None, True, 2)
     assert hist[("b", datetime(2026, 1, 2))] == (None, True, 0)
-    assert len(hist) == 4
+    assert hist[("a", None)] == (datetime(2026, 1, 1), False, 3)  # undated: before all others
+    assert len(hist) == 5
 
 
 def test_control_tables_setup_is_repeatable(spark, lake_base):
