@@ -11,7 +11,7 @@ fields or a non-empty value that does not convert.  Fixed-width rows also get
 Parsing uses Spark's own CSV and JSON parsers (``from_csv``, ``from_json``)
 and plain string functions, so it is JVM-side and split by line.  Only two
 feed shapes need more than one line at a time: delimited files whose quoted
-fields span lines (records are rebuilt from a running count of quotes) and
+fields span lines (a record starts where no quoted field is open) and
 multi-line JSON, where the whole file is one document.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from intake.contract import CORRUPT_COLUMN, RAW_LINE_COLUMN, Contract, ContractError
 from intake.functions.convert import convert, failed
-from intake.operators.sequence import running_sum
+from intake.operators.sequence import group_starts
 
 MALFORMED = "_malformed"
 _FIELD_COUNT_MISMATCH = "__field_count_mismatch"
@@ -60,29 +60,30 @@ def _any(conds: list[Column]) -> Column:
 
 
 # --------------------------------------------------------------------- delimited
-def quote_count(text: Column) -> Column:
-    """Number of unescaped ``"`` characters in a line (``\\`` escapes the next character)."""
-    return F.length(F.regexp_replace(text, r'\\.|[^"]', ""))
+def open_field_patterns(delimiter: str) -> tuple[str, str]:
+    """Patterns of lines that end inside a quoted field: begun outside one, and begun inside one.
 
-
-def delimited_records(lines: DataFrame, carry: list[str]) -> DataFrame:
-    """Rebuild records whose quoted fields span lines.
-
-    A record ends at the first line break outside quotes: a line starts a
-    record when the number of quotes before it in the file is even.  Both
-    running counts are computed per file in bounded chunks, then the lines of
-    each record are joined with ``\\n`` in line order.
+    A quote opens a field only as its first character; elsewhere it is text.  Inside, the next
+    quote without a backslash closes the field, and what follows up to the delimiter is text.
     """
-    text = lines.withColumn("__text", strip_cr(F.col("line"))).withColumn("__q", quote_count(F.col("__text")))
-    counted = running_sum(text, key="file_id", order="line_no", value="__q", out="__q_before", inclusive=False)
-    flagged = counted.withColumn("__starts", (F.col("__q_before") % 2 == 0).cast("long"))
-    numbered = running_sum(flagged, key="file_id", order="line_no", value="__starts", out="__record")
+    sep = "".join(f"\\{c}" if c in r"\^$.|?*+()[]{}" else c for c in delimiter)
+    body = r'(?:[^"\\]++|\\.)*+'
+    rest = f"(?:(?!{sep}).)*+{sep}"  # of a field, with its delimiter
+    fields = f'(?:(?:"{body}"|(?!")){rest})*+'
+    return (f'(?s)\\A{fields}"{body}\\\\?\\z',
+            f'(?s)\\A{body}(?:"{rest}{fields}"{body})?+\\\\?\\z')
+
+
+def delimited_records(lines: DataFrame, carry: list[str], delimiter: str) -> DataFrame:
+    """Rebuild records whose quoted fields span lines, joining their lines with ``\\n``."""
+    outside, inside = open_field_patterns(delimiter)
+    text = lines.withColumn("__text", strip_cr(F.col("line")))
+    marked = text.withColumns({"__outside": F.col("__text").rlike(outside), "__inside": F.col("__text").rlike(inside)})
+    numbered = group_starts(marked, key="file_id", order="line_no", closed="__outside", opened="__inside", out="__record")
     grouped = numbered.groupBy("file_id", "__record", "first_line_no", *carry).agg(
-        F.min("line_no").alias("line_no"),
-        F.array_sort(F.collect_list(F.struct("line_no", "__text"))).alias("__parts"),
-    )
+        F.array_sort(F.collect_list(F.struct("line_no", "__text"))).alias("__parts"))
     return grouped.select(
-        "file_id", "line_no", "first_line_no", *carry,
+        "file_id", F.col("__record").alias("line_no"), "first_line_no", *carry,
         F.array_join(F.transform("__parts", lambda p: p["__text"]), "\n").alias("__text"),
     )
 
@@ -99,7 +100,7 @@ def read_delimited(contract: Contract, lines: DataFrame, carry: list[str] | None
     carry = list(carry or [])
     mode = (mode or contract.mode).upper()
     if contract.multiline:
-        recs = delimited_records(lines, carry)
+        recs = delimited_records(lines, carry, contract.delimiter)
     else:
         recs = lines.select("file_id", "line_no", "first_line_no", *carry, strip_cr(F.col("line")).alias("__text"))
     if contract.header:
@@ -178,7 +179,11 @@ def read_json_lines(contract: Contract, lines: DataFrame, carry: list[str] | Non
     parsed = recs.withColumn("__obj", F.from_json(F.col("__text"), schema, opts))
     struct = F.col("__obj")
     typed, bad = _typed_json(contract, struct, _session_tz(lines))
-    malformed = _any([struct.isNull(), struct.getField(_JSON_CORRUPT).isNotNull()] + bad)
+    # from_json stops after the first object; in an array, text after it is an error or a second element
+    text = F.rtrim("__text")
+    more = text.rlike(r"\A\s*\{") & ~(text.endswith("}") & F.coalesce(
+        F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False)))
+    malformed = _any([struct.isNull(), struct.getField(_JSON_CORRUPT).isNotNull(), more] + bad)
     extra = [F.when(malformed, F.col("__text")).alias(CORRUPT_COLUMN)] if contract.has_corrupt_column else []
     out = emit(parsed, ["file_id", "line_no", *carry], [*typed, *extra, malformed.alias(MALFORMED)])
     return out.select("file_id", "line_no", *carry, *contract.declared_names, MALFORMED)

@@ -98,3 +98,47 @@ def test_fixed_width_slices_characters(spark):
     assert (rows[0].code, rows[0].n, rows[0].name, str(rows[0].d)) == ("ab", 12, "éè  ", "2024-02-29")
     assert (rows[1].code, rows[1].n, rows[1].name) == ("", None, "")
     assert rows[2].code == "xyz" and rows[2].name == ""
+
+
+def test_quoted_fields_across_lines_match_a_whole_file_reader(spark):
+    """Random texts give the records that Spark's multi-line CSV reader finds, in chunks of three lines too."""
+    import os
+    import random
+    import tempfile
+
+    from intake.operators.sequence import group_starts
+    from intake.sources.readers import open_field_patterns
+
+    rng = random.Random(5)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files, expected = {}, {}
+    for n in range(60):
+        # made-up lines with stray and doubled quotes, and escaped ones within a field
+        lines = ["".join(rng.choices(['"', ";", "a", "b c", ';"x\\"y', '";"', '5"'], k=rng.randint(1, 6))) for _ in range(8)]
+        files[f"landing/people/{n}.csv"] = lines
+        with open(os.path.join(root, f"{n}.csv"), "w") as out:
+            out.write("\n".join(lines) + "\n")
+    read = spark.read.csv(root, schema=", ".join(f"c{k} string" for k in range(60)), sep=";", multiLine=True, escape="\\")
+    for name, count in read.groupBy(F.regexp_extract("_metadata.file_path", "([^/]*)$", 1)).count().collect():
+        expected[f"landing/people/{name}"] = count
+    zone = landing(spark, files)
+    outside, inside = open_field_patterns(";")
+    marked = zone.lines.select("file_id", "line_no", F.col("line").rlike(outside).alias("o"), F.col("line").rlike(inside).alias("i"))
+    for chunk in (3, 65536):
+        starts = group_starts(marked, key="file_id", order="line_no", closed="o", opened="i", out="start", chunk_lines=chunk)
+        found = starts.groupBy("file_id").agg(F.count_distinct("start").alias("n")).join(zone.files, "file_id")
+        assert {r.file_path: r.n for r in found.collect()} == expected
+
+
+def test_stray_quote_in_a_plain_field_does_not_join_records(spark):
+    c = contract(delimiter=";", multiline=True, header=False, validations=[], ingestion={}, schema=[
+        {"name": "id", "type": "bigint"}, {"name": "body", "type": "string"}, {"name": "closed", "type": "boolean"}])
+    rows = _read(spark, c, {"landing/people/t.csv": ['1;size 5" pipe;true', "2;b;false", '3;"c', 'd";true']})
+    assert [(r.id, r.body) for r in rows] == [(1, 'size 5" pipe'), (2, "b"), (3, "c\nd")]
+
+
+def test_json_line_with_text_after_its_object_is_malformed(spark):
+    c = contract(file_format="json", schema=[{"name": "id", "type": "string"}], validations=[], ingestion={})
+    rows = _read(spark, c, {"landing/people/e.jsonl": [
+        '{"id":"a"}', '{"id":"a"} xx', '{"id":"a"} {"id":"b"}', '{"id":"a"}]', '{"id":"}]"} ', "{}"]})
+    assert [r._malformed for r in rows] == [False, True, True, True, False, False]
