@@ -86,3 +86,12 @@ def with_errors(df: DataFrame, contract: Contract) -> DataFrame:
 
 def is_valid() -> Column:
     return F.size(F.col(ERRORS_COLUMN)) == 0
+
+
+def reason_codes(rows: DataFrame, contract: Contract, *keep: str) -> DataFrame:
+    """One row per (row, code), with the columns ``keep``; a row with a parse error counts only under that code."""
+    parse_error = f"{CORRUPT_COLUMN}:PARSE_ERROR"
+    codes = F.col(ERRORS_COLUMN)
+    if contract.has_corrupt_column:
+        codes = F.when(F.array_contains(codes, parse_error), F.array(F.lit(parse_error))).otherwise(codes)
+    return rows.select(*keep, F.explode(codes).alias("code"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from intake.contract import ERRORS_COLUMN
 from intake.functions.rules import is_valid, with_errors
 from intake.jobs.common import Workspace, contract_versions, workspace
-from intake.jobs.rule_reports import reason_codes
 from intake.plans import ingest
 from intake.plans.merge import merge_latest, scd2_history
 from intake.plans.lake import ARCHIVE, AUDIT, ERRORS, LoadInterrupted
@@ -134,15 +133,7 @@ def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined rows per dataset and reason code for one full load."""
     ws = workspace(spark, folder)
     ws.run()
-    parts = []
-    for c in ws.contracts:
-        q = ws.lake.read_layer(c, "quarantine")
-        if q is not None:
-            parts.append(reason_codes(q, c).groupBy("code").agg(F.count(F.lit(1)).alias("rows"))
-                         .select(F.lit(c.dataset).alias("dataset"), "code", "rows"))
-    if not parts:
-        return spark.createDataFrame([], "dataset string, code string, rows bigint")
-    return _union(parts)
+    return ws.lake.reason_counts()
 
 
 def cross_file_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,15 +112,6 @@ def error_reason_collection(spark: SparkSession, folder: str) -> DataFrame:
     return _union(parts)
 
 
-def reason_codes(rows: DataFrame, contract: Contract) -> DataFrame:
-    """One row per (row, code); a row with a parse error counts only under that code."""
-    parse_error = "_corrupt_record:PARSE_ERROR"
-    codes = F.col("_errors")
-    if contract.has_corrupt_column:
-        codes = F.when(F.array_contains(codes, parse_error), F.array(F.lit(parse_error))).otherwise(codes)
-    return rows.select(F.explode(codes).alias("code"))
-
-
 def not_null_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Per app event file: rows without a parse error whose event_id is NULL (JSON null or absent)."""
     c = contract_for(spark, folder, "app_event")

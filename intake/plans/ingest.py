@@ -27,19 +27,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intake.contract import ERRORS_COLUMN, RAW_LINE_COLUMN, Contract, ContractError
-from intake.functions.rules import errors_column, with_errors
+from intake.functions.rules import errors_column, reason_codes, with_errors
 from intake.operators.dedup import dedup_contract
 from intake.operators.joins import join_small
-from intake.plans.lake import (ARCHIVE, AUDIT, CONTROL_SCHEMAS, ERRORS, MANIFESTS, OUTCOMES, REGISTRY, Lake,
-                               LoadInterrupted)
+from intake.plans.lake import (ARCHIVE, AUDIT, CONTROL_SCHEMAS, ERRORS, MANIFESTS, OUTCOMES, REASONS, REGISTRY,
+                               Lake, LoadInterrupted)
 from intake.sources.landing import LandingZone
 from intake.sources.scan import scan_files
 
 RESULT_COLUMNS = ["dataset", "file_path", "run_id", "status", "record_count", "valid_count",
                   "invalid_count", "silver_count", "message"]
 INGESTION_FAILURE = "INGESTION_FAILURE"
-# Keep a batch's pending lines in executor memory and disk up to this many lines.
-CACHE_LINE_LIMIT = 500_000_000
+PENDING_LINES = "file_id bigint, line_no bigint, line string, dataset string"
 ARCHIVE_FAILURE = "ARCHIVE_FAILURE"
 
 
@@ -72,22 +71,30 @@ def run_id_for(batch_id: str, path: Column) -> Column:
     return F.concat_ws("-", *[F.substring(h, s, n) for s, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
 
 
-def preflight(spark: SparkSession, contracts: list[Contract]) -> None:
-    """Resolve every contract's rules and dedup settings against an empty frame before any write."""
+def preflight(spark: SparkSession, contract: Contract) -> None:
+    """Resolve a contract's rules and dedup settings against an empty frame before any write."""
+    empty = spark.createDataFrame([], contract.spark_schema())
+    for name in ("_source_file", "_run_id"):
+        empty = empty.withColumn(name, F.lit(None).cast("string"))
+    empty = empty.withColumn("_ingest_ts", F.lit(None).cast("timestamp"))
+    if contract.file_format == "fixed":
+        empty = empty.withColumn(RAW_LINE_COLUMN, F.lit(None).cast("string"))
+    try:
+        checked = empty.withColumn(ERRORS_COLUMN, errors_column(contract))
+        dedup_contract(checked, contract, scope=["_source_file"]).schema
+    except Exception as exc:  # analysis errors of user-written rules
+        raise ContractError(f"{contract.dataset}: {exc}") from exc
+
+
+def unusable(spark: SparkSession, contracts: list[Contract]) -> dict[str, str]:
+    """What is wrong with each dataset whose contract fails :func:`preflight`."""
+    found = {}
     for c in contracts:
-        empty = spark.createDataFrame([], c.spark_schema())
-        for name in ("_source_file", "_run_id"):
-            empty = empty.withColumn(name, F.lit(None).cast("string"))
-        empty = empty.withColumn("_ingest_ts", F.lit(None).cast("timestamp"))
-        if c.file_format == "fixed":
-            empty = empty.withColumn(RAW_LINE_COLUMN, F.lit(None).cast("string"))
         try:
-            checked = empty.withColumn(ERRORS_COLUMN, errors_column(c))
-            dedup_contract(checked, c, scope=["_source_file"]).schema
-        except Exception as exc:  # analysis errors of user-written rules
-            raise ContractError(f"{c.dataset}: {exc}") from exc
-        if c.dedup_keys and not c.dedup_order_col or c.dedup_order_col and not c.dedup_keys:
-            raise ContractError(f"{c.dataset}: dedup_keys and dedup_order_col must be set together")
+            preflight(spark, c)
+        except ContractError as exc:
+            found[c.dataset] = str(exc)
+    return found
 
 
 def select_contracts(contracts: list[Contract], run_mode: str = "ALL", dataset: str | None = None) -> list[Contract]:
@@ -118,10 +125,15 @@ def _ts(value: datetime) -> Column:
 def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], lake: Lake, *,
         run_mode: str = "ALL", dataset: str | None = None, archive: bool = True,
         batch_time: datetime | None = None, raise_on_failure: bool = False,
-        parallel_datasets: int = 4, cache_line_limit: int = CACHE_LINE_LIMIT) -> BatchResult:
-    """Load every pending file of the selected contracts as one batch."""
+        parallel_datasets: int = 4) -> BatchResult:
+    """Load every pending file of the selected contracts as one batch.
+
+    Files of a dataset whose contract cannot be used fail; if no contract can, nothing is written.
+    """
     chosen = select_contracts(contracts, run_mode, dataset)
-    preflight(spark, chosen)
+    broken = unusable(spark, chosen)
+    if len(broken) == len(chosen):
+        raise ContractError("; ".join(broken.values()))
     batch_id = uuid.uuid4().hex
     batch_ts = batch_time or _now()
 
@@ -131,10 +143,7 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
     lake.append_control(MANIFESTS, listed.select(
         F.lit(batch_id).alias("batch_id"), "*", run_id_for(batch_id, F.col("file_path")).alias("run_id")))
     manifest = lake.control(MANIFESTS).where(F.col("batch_id") == batch_id)
-    sizes = manifest.groupBy("dataset").agg(F.count(F.lit(1)).alias("files"),
-                                            F.sum("line_count").alias("lines")).collect()
-    files_per_dataset = {r["dataset"]: r["files"] for r in sizes}
-    pending_line_total = sum(r["lines"] or 0 for r in sizes)
+    files_per_dataset = {r[0]: r[1] for r in manifest.groupBy("dataset").count().collect()}
     if not files_per_dataset:
         empty = spark.createDataFrame([], CONTROL_SCHEMAS[OUTCOMES])
         return BatchResult(batch_id, batch_ts, empty, 0)
@@ -144,34 +153,31 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
         F.lit(None).cast("timestamp").alias("processed_at"), "run_id", F.lit("DISCOVERED").alias("status"),
     ))
 
-    # One scan of the line table per batch: the lines of pending files, with
-    # their dataset, are kept for the per-dataset parses that follow.  A
-    # backlog too large to keep is read again by each dataset instead.
-    total = sum(files_per_dataset.values())
-    pending_lines = join_small(
-        landing.lines.select("file_id", "line_no", "line"), manifest.select("file_id", "dataset"), "file_id",
-        small_rows=total,
-    )
+    # One scan of the line table per batch: the pending lines are written once, a folder per
+    # dataset, and each dataset then reads its own.
+    staged = f"{lake.root}/_pending/{batch_id}"
     outcomes, held = [], []
-    if pending_line_total <= cache_line_limit:
-        pending_lines = pending_lines.persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(pending_lines)
     try:
-        if held:
-            pending_lines.count()
+        join_small(landing.lines.select("file_id", "line_no", "line"), manifest.select("file_id", "dataset"), "file_id",
+                   small_rows=sum(files_per_dataset.values())).write.partitionBy("dataset").parquet(staged)
+        pending_lines = spark.read.schema(PENDING_LINES).parquet(staged)
         jobs = [(c, files_per_dataset[c.dataset]) for c in chosen if files_per_dataset.get(c.dataset)]
 
         def load(item):
             contract, n = item
+            failure = broken.get(contract.dataset)
             files = manifest.where(F.col("dataset") == contract.dataset)
             own = LandingZone(landing.files, pending_lines.where(F.col("dataset") == contract.dataset).drop("dataset"))
             try:
-                outcome, stats = load_dataset(contract, own, files, lake, batch_ts, files_rows=n)
-                held.append(stats)
-            except (ContractError, LoadInterrupted):
+                if failure is None:
+                    outcome, stats = load_dataset(contract, own, files, lake, batch_ts, files_rows=n)
+                    held.append(stats)
+            except LoadInterrupted:
                 raise
             except Exception as exc:
-                outcome = _all_failed(files, str(exc))
+                failure = str(exc)
+            if failure is not None:
+                outcome = _all_failed(files, failure)
             return outcome.withColumn("batch_id", F.lit(batch_id)).withColumn("ingested_at", _ts(batch_ts))
 
         # Datasets are independent: their Spark jobs run side by side, so a
@@ -193,6 +199,7 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
     finally:
         for df in held:
             df.unpersist()
+        lake.drop_folder(staged)
     done = lake.control(OUTCOMES).where(F.col("batch_id") == batch_id)
     done_ts = max(_now(), batch_ts + timedelta(microseconds=1))
 
@@ -321,6 +328,9 @@ def load_dataset(contract: Contract, landing: LandingZone, files: DataFrame, lak
         if totals["invalid"]:
             lake.write(kept.where(bad).select(*contract.layer_columns, ERRORS_COLUMN),
                        lake.layer_path(contract, "quarantine"))
+            lake.append_control(REASONS, reason_codes(kept.where(bad), contract, "_run_id").groupBy(
+                F.col("_run_id").alias("run_id"), F.lit(contract.dataset).alias("dataset"), "code").agg(
+                F.count(F.lit(1)).alias("rows")))
         failed = F.coalesce(fails, F.lit(False))
         zero = F.lit(0).cast("long")
         records = F.coalesce(F.col("__records"), zero)

@@ -27,6 +27,7 @@ REGISTRY = "ingestion_file_registry"
 ARCHIVE = "ingestion_archive"
 OUTCOMES = "ingestion_outcomes"
 MANIFESTS = "ingestion_manifests"
+REASONS = "ingestion_reason_counts"
 
 CONTROL_SCHEMAS = {
     AUDIT: T.StructType([
@@ -80,6 +81,12 @@ CONTROL_SCHEMAS = {
         T.StructField("line_count", T.LongType()),
         T.StructField("run_id", T.StringType()),
     ]),
+    REASONS: T.StructType([
+        T.StructField("run_id", T.StringType()),
+        T.StructField("dataset", T.StringType()),
+        T.StructField("code", T.StringType()),
+        T.StructField("rows", T.LongType()),
+    ]),
     OUTCOMES: T.StructType([
         T.StructField("batch_id", T.StringType()),
         T.StructField("dataset", T.StringType()),
@@ -119,15 +126,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only where none is configured."""
-    found = checkpoint_dir(spark)
-    if not found:
-        spark.sparkContext.setCheckpointDir(fallback)
-        found = spark.sparkContext.getCheckpointDir() or fallback
-    return found
-
-
 @dataclass
 class Lake:
     spark: SparkSession
@@ -197,6 +195,12 @@ class Lake:
             df = df.join(self.committed_runs(), "_run_id", "left_semi").select(*cols)
         return df
 
+    def reason_counts(self) -> DataFrame:
+        """Quarantined rows per dataset and reason code, summed over committed attempts."""
+        committed = self.committed_runs().withColumnRenamed("_run_id", "run_id")
+        return self.control(REASONS).join(committed, "run_id", "left_semi").groupBy("dataset", "code").agg(
+            F.sum("rows").alias("rows"))
+
     # ----------------------------------------------------------------- write
     def _count_write(self) -> None:
         with _WRITE_LOCK:
@@ -230,6 +234,11 @@ class Lake:
         self._schemas[path] = T.StructType(list(merged.values()))
         self._count_write()
 
+    def drop_folder(self, path: str) -> None:
+        """Delete a folder that the caller wrote earlier in the same run."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
     def append_control(self, name: str, df: DataFrame) -> None:
         schema = CONTROL_SCHEMAS[name]
         df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("append").parquet(

@@ -1,3 +1,4 @@
+import os
 from pyspark.sql import functions as F
 
 from intake.plans import ingest
@@ -104,13 +105,25 @@ def test_run_mode_one_rejects_blank_and_unknown(spark, lake_base):
     assert lake.read_path(lake.control_path("ingestion_file_registry")) is None
 
 
-def test_large_backlog_path_gives_the_same_outcomes(spark, lake_base):
-    lz, c = landing(spark, PEOPLE), contract()
-    cached = _run(spark, Lake.fresh(spark, lake_base), lz, c)
-    uncached = _run(spark, Lake.fresh(spark, lake_base), lz, c, cache_line_limit=0, parallel_datasets=1)
-    strip = lambda rows: {p: (r.status, r.record_count, r.valid_count, r.invalid_count, r.silver_count)
-                          for p, r in rows.items()}
-    assert strip(cached) == strip(uncached)
+def test_unusable_contract_fails_only_its_own_files(spark, lake_base):
+    good = contract()
+    bad = contract(dataset="cards", landing_path="landing/cards/", validations=[{"rule": "expr", "expression": "no_column > 1"}],
+                   target={**good.raw["target"], "bronze_table": "b", "silver_table": "s", "quarantine_table": "q"})
+    lz = landing(spark, PEOPLE | {"landing/cards/a.csv": ["id,age,tier,seen_at", "p1,1,A,2026-01-01"]})
+    lake = Lake.fresh(spark, lake_base)
+    got = {r.file_path: r for r in ingest.run(spark, lz, [good, bad], lake, parallel_datasets=1).result().collect()}
+    assert got["landing/cards/a.csv"].status == "FAILED" and "no_column" in got["landing/cards/a.csv"].message
+    alone = _run(spark, Lake.fresh(spark, lake_base), lz, good)
+    assert {p: r.record_count for p, r in got.items() if r.dataset == "people"} == {p: r.record_count for p, r in alone.items()}
+    assert os.listdir(f"{lake.root}/_pending") == []  # the lines staged for the batch are gone
+
+
+def test_reason_counts_are_those_of_the_quarantined_rows(spark, lake_base):
+    lake, c = Lake.fresh(spark, lake_base), contract()
+    lines = ["id,age,tier,seen_at", "p1,1,A,2026-01-01", "p2,200,C,2026-01-01", ",1,C,2026-01-01"]
+    for n in (1, 2):
+        _run(spark, lake, landing(spark, {f"landing/people/{n}.csv": lines}, start_id=n), c)
+        assert {r.code: r.rows for r in lake.reason_counts().collect()} == {"age:RANGE": n, "tier:IN_SET": 2 * n, "id:NOT_NULL": n}
 
 
 def test_rules_may_use_load_time_and_raw_line(spark, lake_base):
