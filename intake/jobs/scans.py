@@ -14,7 +14,6 @@ from intake.contract import Contract
 from intake.functions.rules import is_valid, with_errors
 from intake.jobs.common import contract_for, current_contracts
 from intake.operators.dedup import dedup_contract
-from intake.operators.joins import join_small
 from intake.sources.landing import LandingZone
 from intake.sources.readers import MALFORMED
 from intake.sources.scan import scan_listed
