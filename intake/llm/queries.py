@@ -102,5 +102,5 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     """How much closer each document is to those marked as good than to the corpus at large; lower is closer."""
     docs = read(spark, folder, "documents")
     # Labels grow with the documents, so both are always shuffled, whatever their size.
-    good = docs.join(read(spark, folder, "labels").where("quality = 1").hint("merge"), "doc_id", "left_semi")
-    return cross_entropy.score(docs, target=good, background=docs).withColumnRenamed("id", "doc_id")
+    good = read(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("_good")).distinct().hint("merge")
+    return cross_entropy.score(docs.join(good, "doc_id", "left"), target="_good").withColumnRenamed("id", "doc_id")
