@@ -13,7 +13,7 @@ import io
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 16_384
@@ -24,6 +24,7 @@ BATCH_BYTES = 16_000_000
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 RECORD = ("record_id string, origin_id string, record_type string, uri string, refers_to string, payload_digest string, "
           "segment int, total_length long, block binary")
+PAGES = ("response", "revisit", "continuation")  # the types of record that hold pages
 FIELDS = [f.split()[0] for f in RECORD.split(", ")]
 
 
@@ -95,13 +96,16 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     payload_digest and complete.  Segments of a record are grouped by the record
     where they begin, put in order, and checked against the total length; a record
     with missing segments has no payload and is not ``complete``.  A revisit has
-    no payload of its own; its length and digest are those of the payload it had.
+    no payload of its own; its length and digest are those of the payload it had, if stated.
+    Records of other types, such as requests, are passed over.
     """
     files = spark.read.format("binaryFile").load(path).select("content")
     records = files.mapInArrow(_parse, RECORD)
-    whole = records.where("segment is null").select("*", F.lit(1).alias("copies"), F.array("block").alias("blocks"))
+    whole = records.where("segment is null").withColumn("total_length", F.octet_length("block")).select("*", F.lit(1).alias("copies"), F.array("block").alias("blocks"))
     order = F.sort_array(F.collect_list(F.struct("segment", "total_length", "block", *FIELDS[:1], *FIELDS[2:5])))
-    parts = records.where("segment is not null").groupBy("origin_id", "payload_digest").agg(order.alias("s"))
+    # Only the first segment must state the digest.
+    digest = F.coalesce("payload_digest", F.max("payload_digest").over(Window.partitionBy("origin_id")))
+    parts = records.where("segment is not null").withColumn("payload_digest", digest).groupBy("origin_id", "payload_digest").agg(order.alias("s"))
     # Repeated rows of a page have written equal segments as often.
     copies = F.size(F.filter("s", lambda x: x.segment == 1))
     once = F.filter("s", lambda x, k: (k == 0) | (F.get("s", F.greatest(k - 1, F.lit(0))).segment != x.segment))
@@ -125,13 +129,15 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             while stream.readline():  # the version
                 head = {}
                 while (line := stream.readline().strip()):
-                    key, _, value = line.decode().partition(": ")
-                    head[key.lower()] = value
+                    key, _, value = line.decode().partition(":")
+                    head[key.lower()] = value.strip()
                 block = stream.read(int(head["content-length"]))
                 stream.read(4)
+                if head["warc-type"] not in PAGES:
+                    continue
                 number, total = head.get("warc-segment-number"), head.get("warc-segment-total-length")
                 rows.append((head["warc-record-id"], head.get("warc-segment-origin-id", head["warc-record-id"]), head["warc-type"],
-                             head.get("warc-target-uri"), head.get("warc-refers-to"), head["warc-payload-digest"].removeprefix("sha1:"),
+                             head.get("warc-target-uri"), head.get("warc-refers-to"), head.get("warc-payload-digest", "").removeprefix("sha1:") or None,
                              number and int(number), total and int(total), block))
                 size += len(block)
                 if size > BATCH_BYTES:
@@ -147,14 +153,12 @@ def _body():
         found = []
         for kind, digest, total, parts in zip(*(x.to_pylist() for x in (kinds, digests, totals, blocks))):
             block = b"".join(parts)
-            head, _, framed = block.partition(b"\r\n\r\n")
             if kind == "revisit":
-                found.append((None, int(head.rpartition(b"Content-Length: ")[2].split(b"\r")[0]), digest, True))
-            elif len(parts) > 1 and total != len(block) or len(parts) == 1 and total is None and not framed.endswith(b"0\r\n\r\n"):
-                found.append((None, None, digest, False))
-            else:
-                payload = unchunk(framed)
-                found.append((payload, len(payload), sha1_base32(payload), True))
+                length = http_fields(block.partition(b"\r\n\r\n")[0]).get(b"content-length")
+                found.append((None, length and int(length), digest, True))
+                continue
+            payload = http_payload(block) if total == len(block) else None
+            found.append((None, None, digest, False) if payload is None else (payload, len(payload), sha1_base32(payload), True))
         columns = zip(*found) if found else [()] * 4
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.string(), pa.bool_()))],
                                           names=["payload", "payload_bytes", "payload_digest", "complete"])
@@ -162,6 +166,23 @@ def _body():
     return body.asNondeterministic()
 
 
+def http_fields(head: bytes) -> dict[bytes, bytes]:
+    """The header fields of an HTTP message, by their names in lower case."""
+    fields = (line.partition(b":") for line in head.split(b"\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in fields}
+
+
+def http_payload(block: bytes) -> bytes | None:
+    """The body of an HTTP message, None if it is chunked and breaks off."""
+    head, _, body = block.partition(b"\r\n\r\n")
+    if http_fields(head).get(b"transfer-encoding", b"").lower() != b"chunked":
+        return body
+    try:
+        return unchunk(body)
+    except ValueError:
+        return None
+
+
 def unchunk(framed: bytes) -> bytes:
     """The body of a chunked HTTP message: each chunk follows its length in hexadecimal."""
     parts, at = [], 0

@@ -1,6 +1,7 @@
 """WARC archives by round trip, and the vector join against brute force.  All rows are made up for the tests."""
 
 import base64
+import gzip
 import hashlib
 import tempfile
 
@@ -27,6 +28,27 @@ def test_archives_give_back_every_page(spark):
         assert got.payload == (body if response else None)
 
 
+def test_archives_of_other_writers(spark):
+    def record(kind, name, block, **more):
+        head = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:{name}>", "Content-Length": len(block)} | {k.replace("_", "-"): v for k, v in more.items()}
+        return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+    http = b"HTTP/1.1 200 OK\r\n"
+    chunked = http + b"transfer-encoding: chunked\r\n\r\n5\r\nhello\r\n0\r\n\r\n"
+    part = {"WARC_Segment_Origin_ID": "<urn:split>", "WARC_Segment_Number": 2, "WARC_Segment_Total_Length": len(chunked)}
+    lost = {"WARC_Segment_Origin_ID": "<urn:lost>", "WARC_Segment_Number": 2, "WARC_Segment_Total_Length": 900}
+    records = [record("warcinfo", "info", b"software: x\r\n"), record("request", "ask", b"GET / HTTP/1.1\r\n\r\n"),
+               record("response", "plain", http + b"Content-Length: 5\r\n\r\nhello"), record("response", "chunked", chunked),
+               record("response", "split", chunked[:50], WARC_Segment_Number=1, WARC_Payload_Digest="sha1:X"), record("continuation", "rest", chunked[50:], **part),
+               record("continuation", "end", b"the end\r\n0\r\n\r\n", **lost), record("response", "cut", chunked[:-9]), record("revisit", "again", http + b"\r\n")]
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/other.warc.gz"
+    with open(path, "wb") as out:
+        out.write(b"".join(map(gzip.compress, records)))
+    got = {r.record_id[5:-1]: (r.payload, r.complete) for r in warc.read_archive(spark, path).collect()}
+    whole, broken = (b"hello", True), (None, False)
+    assert got == {"plain": whole, "chunked": whole, "split": whole, "end": broken, "cut": broken, "again": (None, True)}
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_join, "CHUNK", 40)  # many cells and chunks
     draw = np.random.default_rng(0)
