@@ -20,6 +20,7 @@ from intake.contract import CORRUPT_COLUMN, Contract
 from intake.operators.dedup import latest_per_key
 from intake.plans.lake import CONTROL_SCHEMAS, Lake
 
+BEFORE_ALL = "1700-01-01"  # older than any row of a feed
 MERGES = "silver_merge_versions"
 CONTROL_SCHEMAS.setdefault(MERGES, T.StructType([
     T.StructField("table_path", T.StringType()),
@@ -82,18 +83,26 @@ def next_in_key(df: DataFrame, keys: list[str], order: str, out: str, *, bucket_
 
 def scd2_history(rows: DataFrame, contract: Contract) -> DataFrame:
     """One row per distinct version of each key with ``valid_from`` (its order value), ``valid_to``
-    (the next version's) and ``is_current``.  Equal order values collapse to one version, chosen
-    like the dedup tie-break.  Rows without an order value count as one version before all dated ones,
-    with a NULL ``valid_from``.
+    (the next version's) and ``is_current``.  Of versions with equal order values, the one that the dedup
+    tie-break chooses holds from then on; the others were replaced at once, so their interval is
+    empty.  Versions without an order value come before all dated ones, with a NULL ``valid_from``; those
+    replaced at once end at BEFORE_ALL.
     """
     keys = list(contract.dedup_keys)
     order = contract.dedup_order_col
     cols = [c for c in contract.declared_names if c != CORRUPT_COLUMN]
     rest = [c for c in cols if c not in keys and c != order]
     versions = latest_per_key(rows.select(*cols), keys + [order], order, rest)
-    return next_in_key(versions, keys, order, "valid_to").select(
+    history = next_in_key(versions, keys, order, "valid_to").select(
         *cols,
         F.col(order).alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+    replaced = rows.select(*cols).subtract(versions.select(*cols)).select(
+        *cols,
+        F.col(order).alias("valid_from"),
+        F.coalesce(F.col(order), F.lit(BEFORE_ALL).cast("timestamp")).alias("valid_to"),
+        F.lit(False).alias("is_current"),
+    )
+    return history.unionByName(replaced)

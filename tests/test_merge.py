@@ -29,13 +29,16 @@ def test_merge_in_batches_equals_one_merge_and_is_idempotent(spark, lake_base):
 
 def test_history_intervals(spark):
     c = contract()
-    hist = {(r.id, r.valid_from): (r.valid_to, r.is_current, r.age)
-            for r in scd2_history(spark.createDataFrame(ROWS, SCHEMA), c).collect()}
-    assert hist[("a", datetime(2026, 1, 1))] == (datetime(2026, 1, 3), False, 1)
-    assert hist[("a", datetime(2026, 1, 3))] == (None, True, 2)
-    assert hist[("b", datetime(2026, 1, 2))] == (None, True, 0)
-    assert hist[("a", None)] == (datetime(2026, 1, 1), False, 3)  # undated: before all others
-    assert len(hist) == 5
+    rows = ROWS + [ROWS[0], ("a", 4, "A", None)]  # a repeated row is no new version
+    found = scd2_history(spark.createDataFrame(rows, SCHEMA), c).collect()
+    hist = {(r.id, r.valid_from, r.age): (r.valid_to, r.is_current) for r in found}
+    assert hist[("a", datetime(2026, 1, 1), 1)] == (datetime(2026, 1, 3), False)
+    assert hist[("a", datetime(2026, 1, 3), 2)] == (None, True)
+    assert hist[("b", datetime(2026, 1, 2), 0)] == (None, True)
+    assert hist[("b", datetime(2026, 1, 2), 1)] == (datetime(2026, 1, 2), False)  # replaced at once
+    assert hist[("a", None, 3)] == (datetime(2026, 1, 1), False)  # undated: before all others
+    assert hist[("a", None, 4)] == (datetime(1700, 1, 1), False)
+    assert len(hist) == len(found) == 7
 
 
 def test_control_tables_setup_is_repeatable(spark, lake_base):
