@@ -32,13 +32,15 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, folder: str)
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, once.
 
-    A document without an id stays: no group can name it.
+    Different texts that share an id are different documents.  A document without an id
+    stays: no group can name it.
     """
     named = docs.where("doc_id is not null")
     groups = simhash.near_duplicates(named, shingle_words=4, max_bits=4)
-    first = groups.where("id = component").select(F.col("id").alias("_kept")).distinct()
-    kept = named.join(first, F.col("doc_id") == F.col("_kept")).drop("_kept").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id is null"))
+    first = groups.where("id = component").groupBy(F.col("id").alias("_kept"), "root").agg(F.min("fingerprint").alias("_first")).drop("root")
+    marked = named.withColumn("_fingerprint", simhash.fingerprint_of(F.col("text"), shingle_words=4))
+    kept = marked.join(first, (F.col("doc_id") == F.col("_kept")) & (F.col("_fingerprint") == F.col("_first")))
+    return kept.dropDuplicates(["doc_id", "_fingerprint"]).select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

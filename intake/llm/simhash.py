@@ -7,7 +7,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intake.llm.components import connected_components
@@ -37,33 +37,34 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > len(hashes)).view(">i8")[0])
 
 
-def fingerprints(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = 4) -> DataFrame:
-    """(id, fingerprint: long) for each document; a null text counts as an empty one."""
+def fingerprint_of(text: Column, shingle_words: int = 4) -> Column:
+    """The fingerprint of each text; a null text counts as an empty one."""
 
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(t, shingle_words) for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
 
-    return docs.select(F.col(id).alias("id"), of.asNondeterministic()(F.col(text)).alias("fingerprint"))
+    return of.asNondeterministic()(text)
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = 4,
                     max_bits: int = 4) -> DataFrame:
-    """(id, fingerprint, component) for each document.
+    """(id, fingerprint, component, root) for each document.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
     ``component`` is the smallest id that links reach.  Equal fingerprints are one
     node from the start, so copies are never paired.  Empty texts share the
     fingerprint zero and are copies of each other.  Repeated rows stay repeated.
+    Where documents share an id, groups may share a component; ``root``, a fingerprint, tells them apart.
     """
-    found = stage(fingerprints(docs, id, text, shingle_words), "fingerprints")
+    found = stage(docs.select(F.col(id).alias("id"), fingerprint_of(F.col(text), shingle_words).alias("fingerprint")), "fingerprints")
     nodes = found.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     groups = connected_components(ball_links(nodes.select("fingerprint"), max_bits))
     rooted = stage(nodes.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")), "groups")
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component"))
-    return found.join(rooted.join(smallest, "root").select("fingerprint", "component"), "fingerprint").select(
-        "id", "fingerprint", "component")
+    return found.join(rooted.join(smallest, "root").select("fingerprint", "component", "root"), "fingerprint").select(
+        "id", "fingerprint", "component", "root")
 
 
 def ball_links(nodes: DataFrame, max_bits: int) -> DataFrame:
