@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intake.llm import (cross_entropy, embedding_join, packing, quality_classifier, quality_rules, sentence_pieces, simhash,
+from intake.llm import (cross_entropy, embedding_join, language_id, packing, quality_classifier, quality_rules, sentence_pieces, simhash,
                         token_counts, tokens, toxicity, warc)
 from intake.llm.tables import read, shared_path
 from intake.llm.text_stats import COUNTS
@@ -104,3 +104,11 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     # Labels grow with the documents, so both are always shuffled, whatever their size.
     good = read(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("_good")).distinct().hint("merge")
     return cross_entropy.score(docs.join(good, "doc_id", "left"), target="_good").withColumnRenamed("id", "doc_id")
+
+
+def identify_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned outside the held-out fold."""
+    docs = read(spark, folder, "documents")
+    model = language_id.train(docs.where(~held_out("doc_id", 3, 1)))
+    named = docs.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), language_id.identify(F.col("text"), model).alias("found"))
+    return named.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
