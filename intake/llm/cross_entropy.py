@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intake.llm.tables import blocks_of, stage
-from intake.llm.tokens import encoder, ranks_path
+from intake.llm.tokens import encode, encoder, ranks_path
 
 UNIT_BITS = 16  # a token takes one unit, its id plus one; zero stands before the start of a text
 LAST = (1 << UNIT_BITS) - 1
@@ -98,9 +98,8 @@ def score(docs: DataFrame, target: str, id: str = "doc_id", text: str = "text",
     vocabulary = encoder(path).n_vocab
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode_ordinary
         for block, rows, texts in blocks_of(batches, BLOCK_CHARS):
-            found = [np.array(encode(t), "<u2") for t in texts]
+            found = [np.array(encode(t, path), "<u2") for t in texts]
             columns = [block, [r["id"] for r in rows], [bool(r["target"]) for r in rows], [len(f) for f in found], pack(np.concatenate(found).view(np.uint8))]
             yield pa.RecordBatch.from_arrays([pa.array([c], t) for c, t in zip(columns, types)], names=names)
 

@@ -23,7 +23,7 @@ from intake.llm.tables import blocks_of
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-BLOCK_CHARS = 32_000_000  # texts that share one list of distinct words
+BLOCK_CHARS = 12_000_000  # texts that share one list of distinct words
 SHARED_PARTITIONS = 1000  # input partitions that share the encoding of a word
 LATTICE_GROWTH = 8  # a word grows so much in the lattice that its rows are dealt over this many times more partitions
 WINDOW = 128  # characters; longer words are exploded window by window

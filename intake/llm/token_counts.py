@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intake.llm.tokens import encoder, ranks_path, token_bytes
+from intake.llm.tokens import encode, ranks_path, token_bytes
 
 SPANS = "array<struct<start: long, end: long>>"
 RULES = ("first", "last", "share")
@@ -69,7 +69,7 @@ def count_tokens(docs: DataFrame, id: str = "doc_id", text: str = "text", sectio
 
 def token_spans(text: str, path: str) -> tuple[np.ndarray, np.ndarray]:
     """First character and end of each token of ``text``."""
-    ends = token_bytes(path)[np.array(encoder(path).encode_ordinary(text), np.int64)].cumsum()
+    ends = token_bytes(path)[np.array(encode(text, path), np.int64)].cumsum()
     character = (np.frombuffer(text.encode(), np.int8) >= -64).cumsum() - 1  # of each byte
     return character[np.r_[0, ends[:-1]][:len(ends)]], character[ends - 1] + 1
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import cache
 
 import numpy as np
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 # How the vocabulary's authors split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
+# Unicode's white space, as \s in PATTERN.  The matcher of PATTERN runs out of stack on very long runs of it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -31,6 +34,21 @@ def encoder(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode(text: str, path: str) -> list[int]:
+    """The token ids of a whole text; names of special tokens in it are ordinary text.
+
+    PATTERN makes one part of a run of white space, without its last character if
+    something follows; such long runs are handed to the merges directly.
+    """
+    known, ids, start = encoder(path), [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += known.encode_ordinary(text[start:run.start()])
+        ids += known._encode_single_piece(text[run.start():end])
+        start = end
+    return ids + known.encode_ordinary(text[start:]) if start else known.encode_ordinary(text)
+
+
 @cache
 def token_bytes(path: str) -> np.ndarray:
     """The number of bytes of each token id."""
@@ -51,9 +69,9 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, id: str = "doc_id"
 
     @F.arrow_udf("array<struct<piece: int, start: long, length: long, ids: binary>>")
     def cut(texts: pa.Array) -> pa.Array:
-        encode, per_text, pieces, starts, lengths, ids = encoder(path).encode_ordinary, [0], [], [], [], []
+        per_text, pieces, starts, lengths, ids = [0], [], [], [], []
         for value in texts.to_pylist():
-            found = np.array([*encode(value or ""), end_id], "<u4")
+            found = np.array([*encode(value or "", path), end_id], "<u4")
             bounds = [0, *range(len(found) % capacity or capacity, len(found) + 1, capacity)]
             for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
                 pieces.append(k)
