@@ -17,7 +17,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from intake.jobs.common import current_contracts, table
+from intake.contract import load_contracts
+from intake.jobs.common import table
 from intake.plans import ingest
 from intake.plans.lake import AUDIT, REGISTRY, Lake
 from intake.sources.folder import landing_from_directory
@@ -36,16 +37,16 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("intake").getOrCreate()
-    contracts = current_contracts(spark, args.folder)
+    contracts = load_contracts(table(spark, args.folder, "feed_contracts"))
     lake = Lake(spark, args.lake) if args.lake else Lake.fresh(spark)
     if args.seed_control:
         lake.seed_control(REGISTRY, table(spark, args.folder, "file_registry"))
         lake.seed_control(AUDIT, table(spark, args.folder, "audit_log"))
     if args.directory:
-        zone = landing_from_directory(spark, args.directory, contracts)
+        zone = landing_from_directory(spark, args.directory, contracts, lake.registry())
     else:
         zone = LandingZone.from_folder(spark, args.folder)
-    landing = LandingZone(zone.files, zone.lines, lake.control("ingestion_archive"))
+    landing = LandingZone(zone.files, zone.lines, lake.control("ingestion_archive"), zone.root)
     result = ingest.run(spark, landing, contracts, lake, run_mode="ONE" if args.dataset else "ALL",
                         dataset=args.dataset, archive=not args.no_archive)
     outcomes = result.result().groupBy("dataset", "status").count().orderBy("dataset", "status").collect()

@@ -7,6 +7,7 @@ driver and turned into Spark schemas and column expressions there.
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
 from dataclasses import dataclass, field
@@ -31,6 +32,10 @@ RAW_LINE_COLUMN = "_raw_line"
 LINEAGE_COLUMNS = ("_source_file", "_ingest_ts", "_run_id")
 ERRORS_COLUMN = "_errors"
 
+# Character sets that Spark decodes, by the names of Python's codecs.
+CHARSETS = {"utf-8": "UTF-8", "ascii": "US-ASCII", "iso8859-1": "ISO-8859-1", "utf-16": "UTF-16", "utf-16-be": "UTF-16BE",
+            "utf-16-le": "UTF-16LE", "utf-32": "UTF-32"}
+
 _DECIMAL = re.compile(r"^decimal\s*\(\s*(\d+)\s*,\s*(\d+)\s*\)$")
 _SIMPLE_TYPES = {
     "string": T.StringType(),
@@ -136,6 +141,7 @@ class Contract:
     version: int = 1
     valid_from: datetime | None = None
     contract_id: int | None = None
+    problem: str | None = None  # why the document cannot be used, if so
     raw: dict = field(default_factory=dict, compare=False, repr=False)
 
     # ------------------------------------------------------------------ build
@@ -211,6 +217,17 @@ class Contract:
             **extra,
         )
 
+    @classmethod
+    def unusable(cls, dataset: str, text: str, problem: str, **extra) -> "Contract":
+        """A stand-in for a document that cannot be used.  Its files can still be listed if it names their folder."""
+        try:
+            doc = json.loads(text)
+        except (TypeError, ValueError):
+            doc = None
+        doc = doc if isinstance(doc, dict) else {}
+        return cls(dataset=dataset, file_format="", landing_path=_dir(doc.get("landing_path") or ""), archive_path="",
+                   target=Target("", "", "", "", ""), columns=(), problem=problem, raw=doc, **extra)
+
     def with_changes(self, **changes) -> "Contract":
         doc = json.loads(json.dumps(self.raw))
         for key, value in changes.items():
@@ -221,6 +238,14 @@ class Contract:
         return Contract.from_dict(doc, version=self.version, valid_from=self.valid_from, contract_id=self.contract_id)
 
     # ------------------------------------------------------------------ views
+    @property
+    def charset(self) -> str:
+        """Spark's name of the files' encoding."""
+        try:
+            return CHARSETS[codecs.lookup(self.encoding.strip()).name]
+        except (KeyError, LookupError):
+            raise ContractError(f"unsupported encoding {self.encoding!r}") from None
+
     @property
     def declared_names(self) -> list[str]:
         return [c.name for c in self.columns]
@@ -263,15 +288,12 @@ def _dir(path: str) -> str:
 
 def check_contract_doc(doc: Any) -> list[str]:
     """Everything wrong with a contract document, checked before any data is touched."""
-    if not isinstance(doc, dict):
-        return ["contract is not a JSON object"]
-    problems: list[str] = []
-    for key in ("dataset", "file_format", "landing_path", "target"):
-        if key not in doc:
-            problems.append(f"missing key {key}")
-    fmt = str(doc.get("file_format", "")).strip().lower()
-    if "file_format" in doc and fmt not in FORMATS:
-        problems.append(f"unknown file_format {doc.get('file_format')!r}")
+    return check_loading(doc) + check_description(doc) if isinstance(doc, dict) else ["contract is not a JSON object"]
+
+
+def check_loading(doc: dict) -> list[str]:
+    """What is wrong with where and how the files are to be loaded."""
+    problems = [f"missing key {key}" for key in ("dataset", "landing_path", "target") if key not in doc]
     tgt = doc.get("target")
     if isinstance(tgt, dict):
         for key in ("catalog", "schema", "bronze_table", "silver_table", "quarantine_table"):
@@ -279,6 +301,22 @@ def check_contract_doc(doc: Any) -> list[str]:
                 problems.append(f"target.{key} missing")
     elif "target" in doc:
         problems.append("target is not an object")
+    mode = str(doc.get("mode", "PERMISSIVE")).upper()
+    if mode not in ("PERMISSIVE", "DROPMALFORMED", "FAILFAST"):
+        problems.append(f"unknown mode {doc.get('mode')!r}")
+    ing = doc.get("ingestion", {}) or {}
+    wm = str(ing.get("write_mode", "append")).lower()
+    if wm not in ("append", "overwrite"):
+        problems.append(f"unknown write_mode {ing.get('write_mode')!r}")
+    return problems
+
+
+def check_description(doc: dict) -> list[str]:
+    """What is wrong with the description of the rows: format, columns, rules and dedup."""
+    problems: list[str] = []
+    fmt = str(doc.get("file_format", "")).strip().lower()
+    if fmt not in FORMATS:
+        problems.append(f"unknown file_format {doc.get('file_format')!r}")
     if fmt == "fixed":
         cols = doc.get("fixed_layout")
         if not isinstance(cols, list) or not cols:
@@ -333,12 +371,6 @@ def check_contract_doc(doc: Any) -> list[str]:
     for k in list(keys or []) + ([order] if order else []):
         if k not in names:
             problems.append(f"dedup column {k!r} is not declared")
-    mode = str(doc.get("mode", "PERMISSIVE")).upper()
-    if mode not in ("PERMISSIVE", "DROPMALFORMED", "FAILFAST"):
-        problems.append(f"unknown mode {doc.get('mode')!r}")
-    wm = str(ing.get("write_mode", "append")).lower()
-    if wm not in ("append", "overwrite"):
-        problems.append(f"unknown write_mode {ing.get('write_mode')!r}")
     return problems
 
 
@@ -353,19 +385,19 @@ def check_contract_text(text: str) -> list[str]:
 def load_contracts(contracts: DataFrame, *, current_only: bool = True) -> list[Contract]:
     """Contracts from a table of versions (contract_id, dataset, version, valid_from, contract_json).
 
-    With ``current_only`` only the highest version of each dataset is kept.
-    Contract tables hold one row per contract version, so they are read onto
+    With ``current_only`` only the highest version of each dataset is kept, whether it can be used or
+    not; superseded documents are not even parsed.  A document that cannot be used gives a contract with
+    a ``problem``.  Contract tables hold one row per contract version, so they are read onto
     the Spark driver; they never grow with the data.
     """
     rows = contracts.select("contract_id", "dataset", "version", "valid_from", "contract_json").collect()
-    out = [
-        Contract.from_json(r.contract_json, version=r.version, valid_from=r.valid_from, contract_id=r.contract_id)
-        for r in rows
-    ]
+    rows.sort(key=lambda r: (r.dataset, r.version))
     if current_only:
-        best: dict[str, Contract] = {}
-        for c in out:
-            if c.dataset not in best or c.version > best[c.dataset].version:
-                best[c.dataset] = c
-        out = list(best.values())
-    return sorted(out, key=lambda c: (c.dataset, c.version))
+        rows = list({r.dataset: r for r in rows}.values())
+    out = []
+    for r in rows:
+        extra = {"version": r.version, "valid_from": r.valid_from, "contract_id": r.contract_id}
+        problems = check_contract_text(r.contract_json)
+        out.append(Contract.unusable(r.dataset, r.contract_json, "; ".join(problems), **extra) if problems
+                   else Contract.from_json(r.contract_json, **extra))
+    return out

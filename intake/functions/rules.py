@@ -25,6 +25,14 @@ def _bound(value, dtype: T.DataType) -> Column:
     return F.lit(value)
 
 
+def _comparable(value, dtype: T.DataType) -> Column:
+    """A value of a contract as a literal that compares with a column; NULL for text that does not convert to its type."""
+    if not isinstance(value, str) or isinstance(dtype, T.StringType):
+        return _bound(value, dtype)
+    exact = isinstance(dtype, (T.IntegralType, T.DecimalType))  # keeps the decimals that the column's own type would round away
+    return F.lit(value).try_cast("decimal(38,18)" if exact else dtype)
+
+
 def rule_failure(rule: Rule, contract: Contract) -> Column:
     """Boolean failure condition of one validation (NULL counts as a pass)."""
     col = F.col(rule.col) if rule.col else None
@@ -38,9 +46,9 @@ def rule_failure(rule: Rule, contract: Contract) -> Column:
             col, dtype = col.try_cast("double"), T.DoubleType()  # numbers held as text compare as numbers
         parts = []
         if rule.min is not None:
-            parts.append(col < _bound(rule.min, dtype))
+            parts.append(col < _comparable(rule.min, dtype))
         if rule.max is not None:
-            parts.append(col > _bound(rule.max, dtype))
+            parts.append(col > _comparable(rule.max, dtype))
         if not parts:
             cond = F.lit(False)
         elif len(parts) == 1:
@@ -49,8 +57,9 @@ def rule_failure(rule: Rule, contract: Contract) -> Column:
             cond = parts[0] | parts[1]
     elif rule.rule == "in":
         dtype = contract.column(rule.col).data_type
-        values = [_bound(v, dtype) for v in (rule.values or ())]
-        cond = col.isNotNull() & (~col.isin(*values) if values else F.lit(True))
+        values = [_comparable(v, dtype) for v in (rule.values or ())]
+        listed = F.coalesce(col.isin(*values), F.lit(False)) if values else F.lit(False)  # a NULL among the values equals nothing
+        cond = col.isNotNull() & ~listed
     elif rule.rule == "expr":
         cond = ~F.expr(rule.expression)
     else:

@@ -25,11 +25,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def contract_versions(spark: SparkSession, folder: str) -> list[Contract]:
-    return load_contracts(table(spark, folder, "feed_contracts"), current_only=False)
+    """Every contract version that can be used."""
+    return [c for c in load_contracts(table(spark, folder, "feed_contracts"), current_only=False) if not c.problem]
 
 
 def current_contracts(spark: SparkSession, folder: str) -> list[Contract]:
-    return load_contracts(table(spark, folder, "feed_contracts"))
+    """The current contract of each dataset, where it can be used."""
+    return [c for c in load_contracts(table(spark, folder, "feed_contracts")) if not c.problem]
 
 
 def contract_for(spark: SparkSession, folder: str, dataset: str) -> Contract:
@@ -60,14 +62,15 @@ class Workspace:
 
 
 def workspace(spark: SparkSession, folder: str, *, seed_registry: bool = True, seed_audit: bool = False,
-              write_budget: int | None = None) -> Workspace:
+              write_budget: int | None = None, contracts: DataFrame | None = None) -> Workspace:
+    """A new lake beside the folder's landing zone; ``contracts`` may stand in for the folder's contract table."""
     lake = Lake.fresh(spark, write_budget=write_budget)
     if seed_registry:
         lake.seed_control(REGISTRY, table(spark, folder, "file_registry"))
     if seed_audit:
         lake.seed_control(AUDIT, table(spark, folder, "audit_log"))
     lake.writes = 0
-    return Workspace(spark, folder, current_contracts(spark, folder),
+    return Workspace(spark, folder, load_contracts(table(spark, folder, "feed_contracts") if contracts is None else contracts),
                      LandingZone.from_folder(spark, folder), lake)
 
 

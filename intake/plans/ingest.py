@@ -30,16 +30,17 @@ from intake.contract import ERRORS_COLUMN, RAW_LINE_COLUMN, Contract, ContractEr
 from intake.functions.rules import errors_column, reason_codes, with_errors
 from intake.operators.dedup import dedup_contract
 from intake.operators.joins import join_small
-from intake.plans.lake import (ARCHIVE, AUDIT, CONTROL_SCHEMAS, ERRORS, MANIFESTS, OUTCOMES, REASONS, REGISTRY,
+from intake.plans.archive import archive_files
+from intake.plans.lake import (AUDIT, CONTROL_SCHEMAS, ERRORS, MANIFESTS, OUTCOMES, REASONS, REGISTRY,
                                Lake, LoadInterrupted)
-from intake.sources.landing import LandingZone
+from intake.sources.landing import LandingZone, redelivered_files
 from intake.sources.scan import scan_files
 
 RESULT_COLUMNS = ["dataset", "file_path", "run_id", "status", "record_count", "valid_count",
                   "invalid_count", "silver_count", "message"]
 INGESTION_FAILURE = "INGESTION_FAILURE"
 PENDING_LINES = "file_id bigint, line_no bigint, line string, dataset string"
-ARCHIVE_FAILURE = "ARCHIVE_FAILURE"
+CONTRACT_FAILURE = "CONTRACT_FAILURE"
 
 
 @dataclass
@@ -48,10 +49,11 @@ class BatchResult:
     ingested_at: datetime
     outcomes: DataFrame  # one row per attempted file, RESULT_COLUMNS and more
     failed_files: int
+    unread_contracts: int = 0  # documents that do not even name their files
 
     @property
     def failed(self) -> bool:
-        return self.failed_files > 0
+        return self.failed_files > 0 or self.unread_contracts > 0
 
     def result(self) -> DataFrame:
         return self.outcomes.select(*RESULT_COLUMNS)
@@ -61,7 +63,7 @@ class BatchFailed(RuntimeError):
     """Raised by :func:`run` with ``raise_on_failure`` after all other files are done."""
 
     def __init__(self, result: BatchResult):
-        super().__init__(f"{result.failed_files} file(s) failed in batch {result.batch_id}")
+        super().__init__(f"{result.failed_files} file(s) and {result.unread_contracts} contract(s) failed in batch {result.batch_id}")
         self.result = result
 
 
@@ -72,7 +74,10 @@ def run_id_for(batch_id: str, path: Column) -> Column:
 
 
 def preflight(spark: SparkSession, contract: Contract) -> None:
-    """Resolve a contract's rules and dedup settings against an empty frame before any write."""
+    """Resolve a contract's encoding, rules and dedup settings against an empty frame before any write."""
+    if contract.problem:
+        raise ContractError(f"{contract.dataset}: {contract.problem}")
+    contract.charset
     empty = spark.createDataFrame([], contract.spark_schema())
     for name in ("_source_file", "_run_id"):
         empty = empty.withColumn(name, F.lit(None).cast("string"))
@@ -125,19 +130,33 @@ def _ts(value: datetime) -> Column:
 def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], lake: Lake, *,
         run_mode: str = "ALL", dataset: str | None = None, archive: bool = True,
         batch_time: datetime | None = None, raise_on_failure: bool = False,
-        parallel_datasets: int = 4) -> BatchResult:
+        parallel_datasets: int = 4, redelivered: bool = False) -> BatchResult:
     """Load every pending file of the selected contracts as one batch.
 
-    Files of a dataset whose contract cannot be used fail; if no contract can, nothing is written.
+    With ``redelivered``, load instead the files that were modified after they were last processed.  Once
+    processed, the new load replaces the older one in all layers; if it fails, the older rows stay.
+
+    Files of a dataset whose contract cannot be used fail, or stay pending if it cannot even be read; the others
+    load.  If no contract can be used, nothing is written.
     """
     chosen = select_contracts(contracts, run_mode, dataset)
     broken = unusable(spark, chosen)
     if len(broken) == len(chosen):
         raise ContractError("; ".join(broken.values()))
     batch_id = uuid.uuid4().hex
-    batch_ts = batch_time or _now()
-
-    listed = landing.listed(chosen, lake.registry())
+    started = _now()
+    batch_ts = batch_time or started
+
+    unread = [c.dataset for c in chosen if not c.landing_path]
+    if unread:
+        lake.append_control(ERRORS, spark.createDataFrame(
+            [(batch_id, name, None, batch_ts, CONTRACT_FAILURE, broken[name]) for name in unread], CONTROL_SCHEMAS[ERRORS]))
+    chosen = [c for c in chosen if c.landing_path]
+
+    if redelivered:
+        listed = redelivered_files(landing.listed(chosen), lake.registry())
+    else:
+        listed = landing.listed(chosen, lake.registry())
     # The manifest is written once and read back: run ids and the file set stay
     # fixed for the rest of the batch, whatever is recomputed later.
     lake.append_control(MANIFESTS, listed.select(
@@ -146,7 +165,7 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
     files_per_dataset = {r[0]: r[1] for r in manifest.groupBy("dataset").count().collect()}
     if not files_per_dataset:
         empty = spark.createDataFrame([], CONTROL_SCHEMAS[OUTCOMES])
-        return BatchResult(batch_id, batch_ts, empty, 0)
+        return BatchResult(batch_id, batch_ts, empty, 0, len(unread))
 
     lake.append_control(REGISTRY, manifest.select(
         "dataset", "file_path", "file_name", "file_size", _ts(batch_ts).alias("discovered_at"),
@@ -201,7 +220,7 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
             df.unpersist()
         lake.drop_folder(staged)
     done = lake.control(OUTCOMES).where(F.col("batch_id") == batch_id)
-    done_ts = max(_now(), batch_ts + timedelta(microseconds=1))
+    done_ts = batch_ts + max(_now() - started, timedelta(microseconds=1))
 
     lake.append_control(AUDIT, done.select(
         "run_id", "dataset", "file_path", _ts(batch_ts).alias("ingested_at"), "record_count", "valid_count",
@@ -221,46 +240,14 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
         F.when(is_ok, F.lit("PROCESSED")).otherwise(F.lit("FAILED")).alias("status"),
     ))
     if archive:
-        archive_files(lake, done, chosen, done_ts)
+        archive_files(lake, landing, done, chosen, done_ts, batch_id)
 
-    result = BatchResult(batch_id, batch_ts, done, n_failed)
-    if raise_on_failure and n_failed:
+    result = BatchResult(batch_id, batch_ts, done, n_failed, len(unread))
+    if raise_on_failure and result.failed:
         raise BatchFailed(result)
     return result
 
 
-def archive_files(lake: Lake, done: DataFrame, contracts: list[Contract], when: datetime) -> None:
-    """Move committed files to their contract's archive folder as ``<file_name>.<run_id>``.
-
-    The landing zone is a table, so a move is an archive-log row: the file
-    leaves the listing and its lines stay unchanged under the new name.  A
-    failed move is logged as an error and the file stays PROCESSED.
-    """
-    folder = None
-    for c in contracts:
-        if c.archive_path:
-            cond = F.col("dataset") == c.dataset
-            folder = F.when(cond, F.lit(c.archive_path)) if folder is None else folder.when(cond, F.lit(c.archive_path))
-    if folder is None:
-        return
-    moves = done.where((F.col("status") == "SUCCESS")).withColumn("archive_dir", folder).where(
-        F.col("archive_dir").isNotNull()
-    )
-    try:
-        lake.append_control(ARCHIVE, moves.select(
-            "dataset", "file_id", "file_path", "file_name", "archive_dir",
-            F.concat(F.col("file_name"), F.lit("."), F.col("run_id")).alias("archive_name"),
-            "run_id", _ts(when).alias("archived_at"),
-        ))
-    except LoadInterrupted:
-        raise
-    except Exception as exc:
-        lake.append_control(ERRORS, moves.select(
-            "run_id", "dataset", "file_path", _ts(when).alias("error_ts"),
-            F.lit(ARCHIVE_FAILURE).alias("error_type"), F.lit(str(exc)).alias("error_message"),
-        ))
-
-
 def _all_failed(files: DataFrame, message: str) -> DataFrame:
     return files.select(
         "dataset", "file_id", "file_path", "file_name", "file_size", "run_id",

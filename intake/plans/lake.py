@@ -2,10 +2,12 @@
 
 Layer tables sit at ``<root>/<catalog>/<schema>/<table>``; control tables at
 ``<root>/<control_schema>/<name>``.  All control tables are append-only.
+Each write has a folder of its own in its table, so writers do not disturb each other.
 Plain Parquet has no multi-table transaction, so the file registry's
 PROCESSED event is the commit point of a file: :meth:`Lake.read_layer`
-shows only rows whose ``_run_id`` has such an event, which hides rows left
-by an attempt that stopped half way.
+shows only rows of the attempt that was processed last for their file.  This hides rows left
+by an attempt that stopped half way, and a newer load of a file replaces the older one in all
+layers at once.  :meth:`Lake.revise` replaces what a layer holds of some attempts in the same way.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import threading
 import uuid
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +31,16 @@ ARCHIVE = "ingestion_archive"
 OUTCOMES = "ingestion_outcomes"
 MANIFESTS = "ingestion_manifests"
 REASONS = "ingestion_reason_counts"
+REVISIONS = "ingestion_revisions"
+WRITE_COLUMN = "_write_id"  # of rows that a revision wrote; NULL for rows as they were loaded
+
+# The attempts whose rows a layer shows: the last one processed for each file, with its last revision in that layer.
+VISIBLE_RUNS_SQL = """
+SELECT run_id AS _run_id, write_id AS _write_id
+FROM (SELECT max(struct(processed_at, run_id)).run_id AS run_id FROM {registry} WHERE status = 'PROCESSED' GROUP BY dataset, file_path)
+LEFT JOIN (SELECT run_id, max(struct(created_at, write_id)).write_id AS write_id FROM {revisions} WHERE layer = '{layer}' GROUP BY run_id)
+USING (run_id)
+"""
 
 CONTROL_SCHEMAS = {
     AUDIT: T.StructType([
@@ -81,6 +94,12 @@ CONTROL_SCHEMAS = {
         T.StructField("line_count", T.LongType()),
         T.StructField("run_id", T.StringType()),
     ]),
+    REVISIONS: T.StructType([
+        T.StructField("run_id", T.StringType()),
+        T.StructField("layer", T.StringType()),
+        T.StructField("write_id", T.StringType()),
+        T.StructField("created_at", T.TimestampType()),
+    ]),
     REASONS: T.StructType([
         T.StructField("run_id", T.StringType()),
         T.StructField("dataset", T.StringType()),
@@ -131,6 +150,7 @@ class Lake:
     spark: SparkSession
     root: str
     control_schema: str = "control"
+    table_format: str = "parquet"  # of the layer tables; control tables are Parquet
     write_budget: int | None = None  # fault injection: stop after this many writes
     writes: int = field(default=0)
     _schemas: dict = field(default_factory=dict, repr=False)  # tables this lake wrote, by path
@@ -159,7 +179,7 @@ class Lake:
     # ------------------------------------------------------------------ read
     def read_path(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.option("mergeSchema", "true").parquet(path)
+            return self.spark.read.options(mergeSchema="true", recursiveFileLookup="true").format(self.table_format).load(path)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
@@ -169,7 +189,7 @@ class Lake:
         """A control table read with its fixed schema (no schema inference)."""
         schema = CONTROL_SCHEMAS[name]
         try:
-            return self.spark.read.schema(schema).parquet(self.control_path(name))
+            return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.control_path(name))
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc):
                 return self.spark.createDataFrame([], schema)
@@ -178,8 +198,9 @@ class Lake:
     def registry(self) -> DataFrame:
         return self.control(REGISTRY)
 
-    def committed_runs(self) -> DataFrame:
-        return self.registry().where(F.col("status") == "PROCESSED").select(F.col("run_id").alias("_run_id")).distinct()
+    def committed_runs(self, layer: str = "bronze") -> DataFrame:
+        """(_run_id, _write_id) of the attempts whose rows ``layer`` shows, one for each processed file."""
+        return self.spark.sql(VISIBLE_RUNS_SQL.replace("{layer}", layer), registry=self.registry(), revisions=self.control(REVISIONS))
 
     def layer_exists(self, contract: Contract, layer: str) -> bool:
         return self.read_path(self.layer_path(contract, layer)) is not None
@@ -190,13 +211,28 @@ class Lake:
         if df is None:
             return None
         cols = contract.layer_columns + ([ERRORS_COLUMN] if layer == "quarantine" else [])
-        df = df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in cols])
+        types = {c.name: c.data_type for c in contract.columns}
+        df = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(types.get(c, T.StringType())).alias(c) for c in [*cols, WRITE_COLUMN]])
         if committed_only:
-            df = df.join(self.committed_runs(), "_run_id", "left_semi").select(*cols)
-        return df
+            shown = self.committed_runs(layer)
+            df = df.join(shown, (df._run_id == shown._run_id) & df[WRITE_COLUMN].eqNullSafe(shown[WRITE_COLUMN]), "left_semi")
+        return df.select(*cols)
+
+    def revise(self, contract: Contract, runs: DataFrame, layers: dict[str, DataFrame]) -> None:
+        """Replace what ``layers`` hold of the attempts ``runs`` (_run_id) by the given rows, in all of them at once.
+
+        The new rows are written first.  One append to the revisions table then shows them instead of the
+        old ones, so a stop leaves either all layers as they were or all replaced.
+        """
+        change = uuid.uuid4().hex
+        for layer, rows in layers.items():
+            self.write(rows.withColumn(WRITE_COLUMN, F.lit(change)), self.layer_path(contract, layer))
+        names = F.explode(F.array(*[F.lit(layer) for layer in layers])).alias("layer")
+        self.append_control(REVISIONS, runs.select(F.col("_run_id").alias("run_id"), names, F.lit(change).alias("write_id"),
+                                                   F.lit(datetime.now(timezone.utc)).alias("created_at")).coalesce(1))
 
     def reason_counts(self) -> DataFrame:
-        """Quarantined rows per dataset and reason code, summed over committed attempts."""
+        """Quarantined rows per dataset and reason code as they were loaded, summed over committed attempts."""
         committed = self.committed_runs().withColumnRenamed("_run_id", "run_id")
         return self.control(REASONS).join(committed, "run_id", "left_semi").groupBy("dataset", "code").agg(
             F.sum("rows").alias("rows"))
@@ -227,7 +263,7 @@ class Lake:
     def write(self, df: DataFrame, path: str, mode: str = "append") -> None:
         if mode == "append":
             self.check_types(df, path)
-        df.write.mode(mode).parquet(path)
+        df.write.mode(mode).format(self.table_format).save(path if mode == "overwrite" else f"{path}/{uuid.uuid4().hex}")
         merged = {f.name: f for f in (self._schemas.get(path).fields if mode == "append" and path in self._schemas
                                       else [])}
         merged.update({f.name: f for f in df.schema.fields})
@@ -241,8 +277,7 @@ class Lake:
 
     def append_control(self, name: str, df: DataFrame) -> None:
         schema = CONTROL_SCHEMAS[name]
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("append").parquet(
-            self.control_path(name))
+        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(f"{self.control_path(name)}/{uuid.uuid4().hex}")
         self._count_write()
 
     def setup_control_tables(self) -> None:

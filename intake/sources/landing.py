@@ -33,6 +33,7 @@ class LandingZone:
     files: DataFrame
     lines: DataFrame
     archived: DataFrame | None = None  # file_id of files moved to an archive
+    root: str | None = None  # of the folder tree that holds the files, if they are real ones
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, archived: DataFrame | None = None) -> "LandingZone":
@@ -79,6 +80,11 @@ class LandingZone:
         reason = F.coalesce(F.col("reason"), F.when(F.col("first_line_no").isNull(), F.lit(EMPTY)))
         return files.withColumn("reason", reason)
 
+    def candidates(self, contracts: list[Contract], registry: DataFrame | None = None) -> DataFrame:
+        """Files that a load picks up if they have content, by their names and folders alone."""
+        found = self._by_location(contracts).where(F.col("reason").isNull()).drop("reason")
+        return found if registry is None else found.join(processed_paths(registry), ["dataset", "file_path"], "left_anti")
+
     def listed(self, contracts: list[Contract], registry: DataFrame | None = None) -> DataFrame:
         """Files a load would pick up: file_id, dataset, file_path, file_name, file_size, modified_at,
         first_line_no, line_count.
@@ -86,9 +92,7 @@ class LandingZone:
         With ``registry``, files it records as processed are left out before
         any line is read, so only candidate files' lines are aggregated.
         """
-        candidates = self._by_location(contracts).where(F.col("reason").isNull()).drop("reason")
-        if registry is not None:
-            candidates = candidates.join(processed_paths(registry), ["dataset", "file_path"], "left_anti")
+        candidates = self.candidates(contracts, registry)
         return candidates.join(self.line_stats(candidates), "file_id").select(
             "file_id", "dataset", "file_path", "file_name", "file_size", "modified_at",
             "first_line_no", "line_count")
@@ -112,6 +116,12 @@ def processed_paths(registry: DataFrame) -> DataFrame:
     return registry.where(F.col("status") == "PROCESSED").select("dataset", "file_path").distinct()
 
 
+def redelivered_files(listed: DataFrame, registry: DataFrame) -> DataFrame:
+    """Listed files that were modified after the registry last recorded them as processed."""
+    last = registry.where(F.col("status") == "PROCESSED").groupBy("dataset", "file_path").agg(F.max("processed_at").alias("_last"))
+    return listed.join(last, ["dataset", "file_path"]).where(F.col("modified_at") > F.col("_last")).drop("_last")
+
+
 def pending(listed: DataFrame, registry: DataFrame | None) -> DataFrame:
     """Listed files without a PROCESSED registry row for the same dataset and exact path.
 

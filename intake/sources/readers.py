@@ -162,7 +162,8 @@ def _typed_json(contract: Contract, struct: Column, tz: str) -> tuple[list[Colum
 
 def read_json_lines(contract: Contract, lines: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """JSON Lines: one object per non-blank line, fields bind by name, missing keys are NULL,
-    unknown keys are ignored, an object in a string field becomes its compact JSON text.
+    unknown keys are ignored, an object in a string field becomes its compact JSON text.  A line that
+    is an array gives a row for each of its elements.
 
     A line that is not valid JSON or holds a value that does not convert is
     malformed; a declared ``_corrupt_record`` column then holds the line.
@@ -170,6 +171,8 @@ def read_json_lines(contract: Contract, lines: DataFrame, carry: list[str] | Non
     carry = list(carry or [])
     recs = lines.select("file_id", "line_no", *carry, strip_cr(F.col("line")).alias("__text"))
     recs = recs.where(F.trim(F.col("__text")) != "")
+    elements = F.when(F.col("__text").rlike(r"\A\s*\["), F.from_json("__text", "array<string>"))
+    recs = recs.select("file_id", "line_no", *carry, F.explode(F.coalesce(elements, F.array("__text"))).alias("__text"))
     schema = T.StructType(
         [T.StructField(c.name, _json_field_type(c.data_type)) for c in contract.data_columns]
         + [T.StructField(_JSON_CORRUPT, T.StringType())]
