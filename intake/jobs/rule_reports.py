@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intake.contract import Contract
-from intake.functions.rules import rule_failure, with_errors
+from intake.functions.rules import rule_failure
 from intake.jobs.common import contract_for, current_contracts, per_dataset
-from intake.jobs.scans import checked_rows, listed_rows
+from intake.jobs.scans import checked_rows, counted_files, listed_rows
 from intake.sources.landing import LandingZone
 
 
@@ -136,27 +136,10 @@ def parse_error_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def per_file_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per listed file of every feed: rows read, valid and quarantined, before any dedup.
-
-    One parse per dataset: the same per-file aggregate counts malformed lines,
-    which removes files whose FAILFAST read fails.
-    """
-    contracts = current_contracts(spark, folder)
-    listed = LandingZone.from_folder(spark, folder).listed(contracts)
-    parts = []
-    for c in contracts:
-        rows = with_errors(listed_rows(spark, folder, c, apply_failfast=False), c)
-        stats = rows.groupBy("file_id").agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(F.size("_errors") > 0).alias("bad"),
-            F.count_if(F.col("_malformed")).alias("malformed"))
-        zero = F.lit(0).cast("long")
-        files = listed.where(F.col("dataset") == c.dataset).join(stats, "file_id", "left")
-        if c.mode == "FAILFAST" and c.file_format == "delimited":
-            files = files.where(F.coalesce(F.col("malformed"), zero) == 0)
-        n, bad = F.coalesce(F.col("n"), zero), F.coalesce(F.col("bad"), zero)
-        parts.append(files.select("dataset", "file_path", n.alias("record_count"), (n - bad).alias("valid_count"),
-                                  bad.alias("invalid_count")))
-    return _union(parts)
+    """Per listed file of every feed: rows read, valid and quarantined, before any dedup; files whose read fails are left out."""
+    return counted_files(spark, folder).where(~F.col("fails")).select(
+        "dataset", "file_path", F.col("rows").alias("record_count"), (F.col("rows") - F.col("invalid")).alias("valid_count"),
+        F.col("invalid").alias("invalid_count"))
 
 
 def type_conversion_failures(spark: SparkSession, folder: str) -> DataFrame:

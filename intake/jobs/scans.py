@@ -7,6 +7,8 @@ nowhere, exactly as in a load.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from intake.contract import Contract
 from intake.functions.rules import is_valid, with_errors
 from intake.jobs.common import contract_for, current_contracts
 from intake.operators.dedup import dedup_contract
+from intake.plans.lake import Lake
 from intake.sources.landing import LandingZone
 from intake.sources.readers import MALFORMED
-from intake.sources.scan import scan_listed
+from intake.sources.scan import scan_listed, stage_lines
 
 
 def listed_rows(spark: SparkSession, folder: str, contract: Contract, *, mode: str | None = None,
@@ -84,31 +87,37 @@ def multiline_delimited_scan(spark: SparkSession, folder: str) -> DataFrame:
     return _scan(spark, folder, "support_ticket")
 
 
-def contract_driven_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows each listed file yields under its dataset's reader settings; FAILFAST failures flagged."""
+def counted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed file of every feed with the rows its read yields (``rows``), those with a reason code (``invalid``),
+    and whether a malformed line makes the read fail (``fails``).
+
+    The lines of listed files are written once, a folder for each dataset, and each dataset parses its own; so the
+    line table is read for the listing and once more, however many feeds there are.
+    """
     contracts = current_contracts(spark, folder)
+    lake = Lake.fresh(spark)
     landing = LandingZone.from_folder(spark, folder)
-    listed = landing.listed(contracts)
-    parts = []
+    landing.listed(contracts).write.parquet(f"{lake.root}/files")
+    files = spark.read.parquet(f"{lake.root}/files")
+    lines = stage_lines(landing, files, f"{lake.root}/lines", files.count())
+    per_file = []
     for c in contracts:
-        rows = scan_listed(c, landing, listed)
-        per_file = rows.groupBy("file_id").agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if(F.col(MALFORMED)).alias("malformed")
-        )
-        failfast = c.mode == "FAILFAST" and c.file_format == "delimited"
-        failed = (F.coalesce(F.col("malformed"), F.lit(0)) > 0) if failfast else F.lit(False)
-        parts.append(
-            listed.where(F.col("dataset") == c.dataset).join(per_file, "file_id", "left").select(
-                "dataset", F.lit(c.file_format).alias("file_format"), "file_path",
-                F.when(failed, F.lit(None).cast("long")).otherwise(F.coalesce(F.col("rows"), F.lit(0)).cast("long"))
-                .alias("parsed_rows"),
-                failed.alias("read_failed"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        own = LandingZone(files, lines.where(F.col("dataset") == c.dataset).drop("dataset"))
+        rows = scan_listed(c, own, files).withColumns({"_ingest_ts": F.current_timestamp(), "_run_id": F.lit(None).cast("string")})
+        breaks = F.col(MALFORMED) if c.mode == "FAILFAST" and c.file_format == "delimited" else F.lit(False)
+        per_file.append(with_errors(rows, c).groupBy("file_id").agg(
+            F.count("*").alias("rows"), F.count_if(~is_valid()).alias("invalid"), F.max(breaks).alias("fails")))
+    reduce(DataFrame.unionByName, per_file).write.parquet(f"{lake.root}/counts")
+    lake.drop_folder(f"{lake.root}/lines")
+    formats = F.coalesce(*[F.when(F.col("dataset") == c.dataset, F.lit(c.file_format)) for c in contracts])
+    return files.join(spark.read.parquet(f"{lake.root}/counts"), "file_id", "left").na.fill(0, ["rows", "invalid"]).select(
+        "dataset", formats.alias("file_format"), "file_path", "rows", "invalid", F.coalesce("fails", F.lit(False)).alias("fails"))
+
+
+def contract_driven_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each listed file yields under its dataset's reader settings; FAILFAST failures flagged."""
+    return counted_files(spark, folder).select(
+        "dataset", "file_format", "file_path", F.when(~F.col("fails"), F.col("rows")).alias("parsed_rows"), F.col("fails").alias("read_failed"))
 
 
 def malformed_row_policy_counts(spark: SparkSession, folder: str) -> DataFrame:

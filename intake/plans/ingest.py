@@ -29,17 +29,15 @@ from pyspark.sql import functions as F
 from intake.contract import ERRORS_COLUMN, RAW_LINE_COLUMN, Contract, ContractError
 from intake.functions.rules import errors_column, reason_codes, with_errors
 from intake.operators.dedup import dedup_contract
-from intake.operators.joins import join_small
 from intake.plans.archive import archive_files
 from intake.plans.lake import (AUDIT, CONTROL_SCHEMAS, ERRORS, MANIFESTS, OUTCOMES, REASONS, REGISTRY,
                                Lake, LoadInterrupted)
 from intake.sources.landing import LandingZone, redelivered_files
-from intake.sources.scan import scan_files
+from intake.sources.scan import scan_files, stage_lines
 
 RESULT_COLUMNS = ["dataset", "file_path", "run_id", "status", "record_count", "valid_count",
                   "invalid_count", "silver_count", "message"]
 INGESTION_FAILURE = "INGESTION_FAILURE"
-PENDING_LINES = "file_id bigint, line_no bigint, line string, dataset string"
 CONTRACT_FAILURE = "CONTRACT_FAILURE"
 
 
@@ -177,9 +175,7 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
     staged = f"{lake.root}/_pending/{batch_id}"
     outcomes, held = [], []
     try:
-        join_small(landing.lines.select("file_id", "line_no", "line"), manifest.select("file_id", "dataset"), "file_id",
-                   small_rows=sum(files_per_dataset.values())).write.partitionBy("dataset").parquet(staged)
-        pending_lines = spark.read.schema(PENDING_LINES).parquet(staged)
+        pending_lines = stage_lines(landing, manifest, staged, sum(files_per_dataset.values()))
         jobs = [(c, files_per_dataset[c.dataset]) for c in chosen if files_per_dataset.get(c.dataset)]
 
         def load(item):

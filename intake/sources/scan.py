@@ -10,6 +10,8 @@ from intake.operators.joins import join_small
 from intake.sources.landing import LandingZone
 from intake.sources.readers import read_feed
 
+STAGED_LINES = "file_id bigint, line_no bigint, line string, dataset string"
+
 
 def scan_files(contract: Contract, landing: LandingZone, files: DataFrame, *,
                extra: list[str] | None = None, files_rows: int | None = None,
@@ -30,3 +32,10 @@ def scan_files(contract: Contract, landing: LandingZone, files: DataFrame, *,
 def scan_listed(contract: Contract, landing: LandingZone, listed: DataFrame, **kw) -> DataFrame:
     """Parse every listed file of ``contract``'s dataset."""
     return scan_files(contract, landing, listed.where(F.col("dataset") == contract.dataset), **kw)
+
+
+def stage_lines(landing: LandingZone, files: DataFrame, path: str, files_rows: int) -> DataFrame:
+    """Write the lines of ``files`` to ``path``, a folder for each dataset, and return them with their ``dataset``."""
+    join_small(landing.lines.select("file_id", "line_no", "line"), files.select("file_id", "dataset"), "file_id",
+               small_rows=files_rows).write.partitionBy("dataset").parquet(path)
+    return files.sparkSession.read.schema(STAGED_LINES).parquet(path)
