@@ -23,7 +23,7 @@ from intake.llm.tables import blocks_of
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-BLOCK_CHARS = 12_000_000  # texts that share one list of distinct words
+BLOCK_CHARS = 48_000_000  # texts that share one list of distinct words
 SHARED_PARTITIONS = 1000  # input partitions that share the encoding of a word
 LATTICE_GROWTH = 8  # a word grows so much in the lattice that its rows are dealt over this many times more partitions
 WINDOW = 128  # characters; longer words are exploded window by window
@@ -196,30 +196,26 @@ def encode(docs: DataFrame, id: str = "doc_id", text: str = "text", tokenizers:
     windows = words.select("digest", "share", "places", "length", "word", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(WINDOW))).alias("at"))
     windows = windows.select("digest", "share", "places", "length", "at", F.substring(F.col("word"), F.col("at") + 1, F.lit(WINDOW + longest - 1)).alias("text"),
                              F.least(F.lit(WINDOW), F.col("length") - F.col("at")).alias("own"))
-    encoded = encode_words(windows, ["digest", "share"], pieces, longest, carry=("places",)).select("ids", F.inline("places")).groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("number", "ids"))).alias("encoded"))
+    encoded = encode_words(windows, ["digest", "share"], pieces, longest, carry=("places",)).select(F.inline("places"), "ids")
     numbered = own.mapInArrow(number_words, "block long, doc_ids array<long>, sizes array<long>, numbers binary")
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                doc_ids, sizes, lists = (batch.column(c)[k].values for c in (0, 1, 3))
-                numbers = _unpacked(batch.column(2)[k].as_py())
-                ends_of_texts = np.r_[0, sizes.to_numpy().cumsum()]
-                offsets = np.zeros(1, np.int64) if lists is None else lists.offsets.to_numpy().astype(np.int64)
-                values = None if lists is None else lists.values.to_numpy()
-                lengths = np.diff(offsets)
-                for start in range(0, len(doc_ids), 500):
-                    texts = ends_of_texts[start:start + 501]
-                    given = numbers[texts[0]:texts[-1]]
-                    n = lengths[given]
-                    ends = n.cumsum()
-                    ids = values[np.repeat(offsets[given] - ends + n, n) + np.arange(n.sum())] if len(given) else np.zeros(0, np.int32)
-                    rows = pa.ListArray.from_arrays(pa.array(np.r_[0, ends][texts - texts[0]], pa.int32()), pa.array(ids, pa.int32()))
-                    yield pa.RecordBatch.from_arrays([doc_ids[start:start + 500], rows], names=["id", "ids"])
-
-    joined = numbered.join(encoded, "block", "left").select("doc_ids", "sizes", "numbers", F.col("encoded.ids").alias("lists"))
-    return joined.mapInArrow(assemble, "id long, ids array<int>")
+    def assemble(block: pa.Table, words: pa.Table) -> pa.Table:
+        doc_ids, sizes = (block.column(c).combine_chunks().flatten() for c in ("doc_ids", "sizes"))
+        numbers = _unpacked(block.column("numbers")[0].as_py())
+        lists = words.sort_by("number").column("ids").combine_chunks()
+        offsets, values = lists.offsets.to_numpy().astype(np.int64), lists.values.to_numpy()
+        lengths, ends_of_texts, batches = np.diff(offsets), np.r_[0, sizes.to_numpy().cumsum()], []
+        for start in range(0, len(doc_ids), 500):
+            texts = ends_of_texts[start:start + 501]
+            given = numbers[texts[0]:texts[-1]]
+            n = lengths[given]
+            ends = n.cumsum()
+            ids = values[np.repeat(offsets[given] - ends + n, n) + np.arange(n.sum())] if len(given) else np.zeros(0, np.int32)
+            rows = pa.ListArray.from_arrays(pa.array(np.r_[0, ends][texts - texts[0]], pa.int32()), pa.array(ids, pa.int32()))
+            batches.append(pa.RecordBatch.from_arrays([doc_ids[start:start + 500], rows], names=["id", "ids"]))
+        return pa.Table.from_batches(batches)
+
+    return numbered.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, "id long, ids array<int>")
 
 
 def decode(ids: Column, tokenizers: str | None = None) -> Column:
