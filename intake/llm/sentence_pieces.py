@@ -93,7 +93,7 @@ def words_of(text: str, path: str) -> list[str]:
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Compressed, all low bytes first: most numbers are small."""
-    return zstandard.compress(numbers.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), 1)
+    return zstandard.compress(numbers.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), 9)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
