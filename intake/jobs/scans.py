@@ -7,9 +7,10 @@ nowhere, exactly as in a load.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intake.contract import Contract
@@ -87,30 +88,42 @@ def multiline_delimited_scan(spark: SparkSession, folder: str) -> DataFrame:
     return _scan(spark, folder, "support_ticket")
 
 
-def counted_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every listed file of every feed with the rows its read yields (``rows``), those with a reason code (``invalid``),
-    and whether a malformed line makes the read fail (``fails``).
+def over_feeds(spark: SparkSession, folder: str, contracts: list[Contract],
+               report: Callable[[Contract, LandingZone, DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The listed files of ``contracts``, and the rows that ``report(contract, its landing zone, files)`` gives for all of them.
 
-    The lines of listed files are written once, a folder for each dataset, and each dataset parses its own; so the
-    line table is read for the listing and once more, however many feeds there are.
+    The lines of listed files are written once, a folder for each dataset, and each report parses its own; so the
+    line table is read for the listing and once more, however many feeds there are.  Both results are written tables.
     """
-    contracts = current_contracts(spark, folder)
     lake = Lake.fresh(spark)
     landing = LandingZone.from_folder(spark, folder)
     landing.listed(contracts).write.parquet(f"{lake.root}/files")
     files = spark.read.parquet(f"{lake.root}/files")
     lines = stage_lines(landing, files, f"{lake.root}/lines", files.count())
-    per_file = []
-    for c in contracts:
-        own = LandingZone(files, lines.where(F.col("dataset") == c.dataset).drop("dataset"))
-        rows = scan_listed(c, own, files).withColumns({"_ingest_ts": F.current_timestamp(), "_run_id": F.lit(None).cast("string")})
-        breaks = F.col(MALFORMED) if c.mode == "FAILFAST" and c.file_format == "delimited" else F.lit(False)
-        per_file.append(with_errors(rows, c).groupBy("file_id").agg(
-            F.count("*").alias("rows"), F.count_if(~is_valid()).alias("invalid"), F.max(breaks).alias("fails")))
-    reduce(DataFrame.unionByName, per_file).write.parquet(f"{lake.root}/counts")
+    found = [report(c, LandingZone(files, lines.where(F.col("dataset") == c.dataset).drop("dataset")), files) for c in contracts]
+    reduce(DataFrame.unionByName, found).write.parquet(f"{lake.root}/report")
     lake.drop_folder(f"{lake.root}/lines")
+    return files, spark.read.parquet(f"{lake.root}/report")
+
+
+def breaks_read(contract: Contract) -> Column:
+    """TRUE for a row that makes the read of its file fail."""
+    return F.col(MALFORMED) if contract.mode == "FAILFAST" and contract.file_format == "delimited" else F.lit(False)
+
+
+def counted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed file of every feed with the rows its read yields (``rows``), those with a reason code (``invalid``),
+    and whether a malformed line makes the read fail (``fails``).
+    """
+    def count(c: Contract, landing: LandingZone, files: DataFrame) -> DataFrame:
+        rows = scan_listed(c, landing, files).withColumns({"_ingest_ts": F.current_timestamp(), "_run_id": F.lit(None).cast("string")})
+        return with_errors(rows, c).groupBy("file_id").agg(
+            F.count("*").alias("rows"), F.count_if(~is_valid()).alias("invalid"), F.max(breaks_read(c)).alias("fails"))
+
+    contracts = current_contracts(spark, folder)
+    files, counts = over_feeds(spark, folder, contracts, count)
     formats = F.coalesce(*[F.when(F.col("dataset") == c.dataset, F.lit(c.file_format)) for c in contracts])
-    return files.join(spark.read.parquet(f"{lake.root}/counts"), "file_id", "left").na.fill(0, ["rows", "invalid"]).select(
+    return files.join(counts, "file_id", "left").na.fill(0, ["rows", "invalid"]).select(
         "dataset", formats.alias("file_format"), "file_path", "rows", "invalid", F.coalesce("fails", F.lit(False)).alias("fails"))
 
 

@@ -31,6 +31,7 @@ ARCHIVE = "ingestion_archive"
 OUTCOMES = "ingestion_outcomes"
 MANIFESTS = "ingestion_manifests"
 REASONS = "ingestion_reason_counts"
+REASON_TOTALS = "ingestion_reason_totals"
 REVISIONS = "ingestion_revisions"
 WRITE_COLUMN = "_write_id"  # of rows that a revision wrote; NULL for rows as they were loaded
 
@@ -106,6 +107,15 @@ CONTROL_SCHEMAS = {
         T.StructField("code", T.StringType()),
         T.StructField("rows", T.LongType()),
     ]),
+    REASON_TOTALS: T.StructType([
+        T.StructField("stream", T.StringType()),
+        T.StructField("batch", T.LongType()),
+        T.StructField("delivered_until", T.TimestampType()),
+        T.StructField("dataset", T.StringType()),
+        T.StructField("code", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]),
     OUTCOMES: T.StructType([
         T.StructField("batch_id", T.StringType()),
         T.StructField("dataset", T.StringType()),

@@ -192,6 +192,13 @@ def read_json_lines(contract: Contract, lines: DataFrame, carry: list[str] | Non
     return out.select("file_id", "line_no", *carry, *contract.declared_names, MALFORMED)
 
 
+def json_documents(lines: DataFrame, carry: list[str]) -> DataFrame:
+    """The text of each file as ``__text``."""
+    return lines.groupBy("file_id", *carry).agg(
+        F.array_sort(F.collect_list(F.struct("line_no", strip_cr(F.col("line")).alias("t")))).alias("__parts")
+    ).select("file_id", *carry, F.array_join(F.transform("__parts", lambda p: p["t"]), "\n").alias("__text"))
+
+
 def read_json_documents(contract: Contract, lines: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Multi-line JSON: each file is one document.  A top-level array gives one row per element,
     an object one row, and a document that is not valid JSON one row with every column NULL.
@@ -200,9 +207,7 @@ def read_json_documents(contract: Contract, lines: DataFrame, carry: list[str] |
     in one task, as Spark's own multi-line JSON reader does per file.
     """
     carry = list(carry or [])
-    docs = lines.groupBy("file_id", *carry).agg(
-        F.array_sort(F.collect_list(F.struct("line_no", strip_cr(F.col("line")).alias("t")))).alias("__parts")
-    ).select("file_id", *carry, F.array_join(F.transform("__parts", lambda p: p["t"]), "\n").alias("__text"))
+    docs = json_documents(lines, carry)
     element = T.StructType([T.StructField(c.name, _json_field_type(c.data_type)) for c in contract.data_columns])
     as_array = F.from_json(F.col("__text"), T.ArrayType(element))
     as_object = F.from_json(F.col("__text"), element)

@@ -5,6 +5,7 @@ import json
 from datetime import datetime, timezone
 
 from intake.contract import Contract
+from intake.plans.lake import CONTROL_SCHEMAS, REGISTRY
 from intake.sources.landing import LandingZone
 
 WHEN = datetime(2026, 3, 1, 12, 0, tzinfo=timezone.utc)
@@ -23,6 +24,19 @@ def landing(spark, files: dict[str, list[str]], start_id: int = 1) -> LandingZon
     return LandingZone(f, lines)
 
 
+def job_folder(spark, base: str, files: dict[str, list[str]], contracts: list[Contract], processed: list[tuple[str, str]] = ()) -> str:
+    """The tables that jobs run over, written below ``base``; ``processed`` names (dataset, path) pairs in the registry."""
+    zone = landing(spark, files)
+    zone.files.write.parquet(f"{base}/landing_files.parquet")
+    zone.lines.write.parquet(f"{base}/feed_lines.parquet")
+    spark.createDataFrame([(i, c.dataset, 1, c.file_format, WHEN, json.dumps(c.raw)) for i, c in enumerate(contracts)],
+                          "contract_id bigint, dataset string, version int, file_format string, valid_from timestamp, contract_json string"
+                          ).write.parquet(f"{base}/feed_contracts.parquet")
+    spark.createDataFrame([(d, p, p, 1, WHEN, WHEN, "earlier", "PROCESSED") for d, p in processed], CONTROL_SCHEMAS[REGISTRY]
+                          ).write.parquet(f"{base}/file_registry.parquet")
+    return base
+
+
 def contract(**doc) -> Contract:
     base = {
         "dataset": "people",
