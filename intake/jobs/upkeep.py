@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intake.contract import Contract
+from intake.contract import ERRORS_COLUMN, Contract
 from intake.jobs.common import Workspace, contract_versions, table, workspace
 from intake.plans import ingest
 from intake.plans.catalog import publish_tables
@@ -105,6 +105,29 @@ def release_corrected_quarantine(spark: SparkSession, folder: str, tier: str = "
     return loaded.join(released, "file_path", "left").na.fill(0, ["released_rows"]).select("file_path", "released_rows", "silver_rows", "quarantine_rows")
 
 
+# Rules over what a load adds to a row: the line as it was delivered, and the time of the load.
+LINEAGE_RULES = [
+    {"rule": "expr", "expression": "length(_raw_line) = 81", "message": "LINE_LENGTH"},
+    {"rule": "expr", "expression": "last_txn_at <= _ingest_ts", "message": "AFTER_LOAD"},
+]
+
+
+def account_feed_lineage_rules(spark: SparkSession, folder: str, load_time: str = "2026-04-01T00:00:00Z") -> DataFrame:
+    """Load the account feed with LINEAGE_RULES besides its own, as of ``load_time``; per file, the quarantined rows that carry each."""
+    ws = workspace(spark, folder)
+    contract = ws.contract("account_snapshot")
+    contract = contract.with_changes(validations=[*(contract.raw.get("validations") or []), *LINEAGE_RULES])
+    result = ingest.run(spark, ws.landing, [contract], ws.lake, batch_time=datetime.fromisoformat(load_time))
+    loaded = result.outcomes.select("file_path", "record_count", "invalid_count")
+    names = {rule["message"]: f"{rule['message'].lower()}_rows" for rule in LINEAGE_RULES}
+    quarantined = ws.lake.read_layer(contract, "quarantine")
+    if quarantined is None:
+        return loaded.withColumns({n: F.lit(0).cast("long") for n in names.values()})
+    counts = quarantined.groupBy(F.col("_source_file").alias("file_path")).agg(
+        *[F.count_if(F.array_contains(ERRORS_COLUMN, code)).alias(n) for code, n in names.items()])
+    return loaded.join(counts, "file_path", "left").na.fill(0, list(names.values()))
+
+
 def rebuild_layers_from_bronze(spark: SparkSession, folder: str, required: str = "email") -> DataFrame:
     """Load all feeds, require one more member column, and derive silver and quarantine of every feed anew from bronze."""
     ws = workspace(spark, folder)
