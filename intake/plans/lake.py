@@ -17,6 +17,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,6 +138,7 @@ CONTROL_SCHEMAS = {
 
 
 _WRITE_LOCK = threading.Lock()
+_MERGE_LOCK = threading.Lock()
 
 
 class LoadInterrupted(RuntimeError):
@@ -188,6 +190,7 @@ class Lake:
 
     # ------------------------------------------------------------------ read
     def read_path(self, path: str) -> DataFrame | None:
+        self.finish_merges()
         try:
             return self.spark.read.options(mergeSchema="true", recursiveFileLookup="true").format(self.table_format).load(path)
         except AnalysisException as exc:
@@ -280,6 +283,47 @@ class Lake:
         self._schemas[path] = T.StructType(list(merged.values()))
         self._count_write()
 
+    # ------------------------------------------------------- merged data files
+    def finish_merges(self) -> None:
+        """Carry out the merges of data files that were decided on but stopped half way.
+
+        Each is a folder below ``_merges``: ``rows`` to move into a table, and a ``plan`` that names this table and the data
+        files that they replace.  Every step can be repeated.
+        """
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        store = hadoop.Path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        with _MERGE_LOCK:
+            for found in store.globStatus(hadoop.Path(f"{self.root}/_merges/*/plan")) or []:
+                try:
+                    self._finish_merge(store, found.getPath())
+                except (Py4JJavaError, AnalysisException):
+                    if store.exists(found.getPath()):  # else another reader has finished it
+                        raise
+
+    def _finish_merge(self, store, decided) -> None:
+        hadoop, java = self.spark._jvm.org.apache.hadoop.fs, self.spark._jvm.java.net
+        plan = self.spark.read.schema("target string, replaced array<string>").parquet(decided.toString()).first()
+        merge = decided.getParent()
+        rows = hadoop.Path(merge, "rows")
+        if store.exists(rows) and not store.rename(rows, hadoop.Path(plan.target, merge.getName())) and store.exists(rows):
+            raise OSError(f"{rows} cannot be moved to {plan.target}")
+        self._count_write()
+        for name in plan.replaced:
+            store.delete(hadoop.Path(java.URI(name)), False)
+        self._count_write()
+        store.delete(merge, True)
+
+    def rename(self, old: str, new: str) -> None:
+        """Rename a folder in one step; raises FileExistsError if ``new`` is there already."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        files = hadoop.FileContext.getFileContext(hadoop.Path(self.root).toUri(), self.spark._jsc.hadoopConfiguration())
+        try:
+            files.rename(hadoop.Path(old), hadoop.Path(new), self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0))
+        except Py4JJavaError as exc:
+            if "exist" in str(exc.java_exception) or "not empty" in str(exc.java_exception).lower():
+                raise FileExistsError(new) from exc
+            raise
+
     def drop_folder(self, path: str) -> None:
         """Delete a folder that the caller wrote earlier in the same run."""
         folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
