@@ -7,6 +7,8 @@ tables back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from intake.functions.rules import is_valid, with_errors
 from intake.jobs.common import Workspace, contract_versions, workspace
 from intake.plans import ingest
 from intake.plans.merge import merge_latest, scd2_history
-from intake.plans.lake import ARCHIVE, AUDIT, ERRORS, LoadInterrupted
+from intake.plans.lake import ARCHIVE, AUDIT, ERRORS, Lake, LoadInterrupted
 from intake.sources.landing import LandingZone
 
 
@@ -192,6 +194,21 @@ def resume_after_interrupted_load(spark: SparkSession, folder: str, stop_after_w
     return committed_layer_rows(ws)
 
 
+def overlapping_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Two full loads of one landing area at the same time; per dataset, the files committed and the rows that readers see."""
+    ws = workspace(spark, folder)
+    known = ws.lake.registry().where("status = 'PROCESSED'").select("run_id").distinct()
+    known.write.parquet(f"{ws.lake.root}/_known_runs")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for load in [pool.submit(ingest.run, spark, ws.landing, ws.contracts, Lake(spark, ws.lake.root), archive=False) for _ in range(2)]:
+            load.result()
+    known = spark.read.schema("run_id string").parquet(f"{ws.lake.root}/_known_runs")
+    events = ws.lake.registry().where("status = 'PROCESSED'").join(known, "run_id", "left_anti")
+    loaded = events.groupBy("dataset").agg(F.count("*").alias("loaded_files"))
+    return committed_layer_rows(ws).join(loaded, "dataset", "left").na.fill(0, ["loaded_files"]).select(
+        "dataset", "loaded_files", "bronze_rows", "silver_rows", "quarantine_rows")
+
+
 def failing_file_isolation(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger files that break a FAILFAST read, with their number of malformed data lines.
 

@@ -136,6 +136,9 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
 
     Files of a dataset whose contract cannot be used fail, or stay pending if it cannot even be read; the others
     load.  If no contract can be used, nothing is written.
+
+    Loads may overlap: each file is committed by the first that gets there, and the others drop it from their outcomes.
+    This does not hold for feeds that overwrite bronze, or for stores without an atomic rename of folders.
     """
     chosen = select_contracts(contracts, run_mode, dataset)
     broken = unusable(spark, chosen)
@@ -151,6 +154,7 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
             [(batch_id, name, None, batch_ts, CONTRACT_FAILURE, broken[name]) for name in unread], CONTROL_SCHEMAS[ERRORS]))
     chosen = [c for c in chosen if c.landing_path]
 
+    commit = lake.commits()
     if redelivered:
         listed = redelivered_files(landing.listed(chosen), lake.registry())
     else:
@@ -210,7 +214,9 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
         combined = outcomes[0]
         for o in outcomes[1:]:
             combined = combined.unionByName(o)
-        lake.append_control(OUTCOMES, combined)
+        # Files that another load has processed meanwhile are its own; this attempt leaves nothing that a reader sees.
+        others = lake.processed_since(commit)
+        lake.append_control(OUTCOMES, combined if others is None else combined.join(others, ["dataset", "file_path"], "left_anti"))
     finally:
         for df in held:
             df.unpersist()
@@ -230,13 +236,16 @@ def run(spark: SparkSession, landing: LandingZone, contracts: list[Contract], la
             F.lit(INGESTION_FAILURE).alias("error_type"), F.col("message").alias("error_message"),
         ))
     is_ok = F.col("status") == "SUCCESS"
-    lake.append_control(REGISTRY, done.select(
+    lake.commit_files(done.select(
         "dataset", "file_path", "file_name", "file_size", _ts(done_ts).alias("discovered_at"),
         F.when(is_ok, _ts(done_ts)).alias("processed_at"), "run_id",
         F.when(is_ok, F.lit("PROCESSED")).otherwise(F.lit("FAILED")).alias("status"),
-    ))
+    ), since=commit)
     if archive:
-        archive_files(lake, landing, done, chosen, done_ts, batch_id)
+        own = done
+        if lake.commits() > commit + 1:  # another load committed meanwhile, and moves its files itself
+            own = done.join(lake.registry().where("status = 'PROCESSED'").select("run_id"), "run_id", "left_semi")
+        archive_files(lake, landing, own, chosen, done_ts, batch_id)
 
     result = BatchResult(batch_id, batch_ts, done, n_failed, len(unread))
     if raise_on_failure and result.failed:

@@ -139,6 +139,7 @@ CONTROL_SCHEMAS = {
 
 _WRITE_LOCK = threading.Lock()
 _MERGE_LOCK = threading.Lock()
+_COMMIT_LOCK = threading.Lock()
 
 
 class LoadInterrupted(RuntimeError):
@@ -334,6 +335,38 @@ class Lake:
         df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(f"{self.control_path(name)}/{uuid.uuid4().hex}")
         self._count_write()
 
+    def commits(self) -> int:
+        """How many batches have committed files; commits are numbered from 0."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        store = hadoop.Path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return len(store.globStatus(hadoop.Path(f"{self.control_path(REGISTRY)}/commit-*")) or [])
+
+    def processed_since(self, commit: int) -> DataFrame | None:
+        """(dataset, file_path) of the files that batches have processed from this commit on."""
+        paths = [f"{self.control_path(REGISTRY)}/commit-{n}" for n in range(commit, self.commits())]
+        if not paths:
+            return None
+        return self.spark.read.schema(CONTROL_SCHEMAS[REGISTRY]).parquet(*paths).where("status = 'PROCESSED'").select("dataset", "file_path").distinct()
+
+    def commit_files(self, events: DataFrame, since: int) -> None:
+        """Append the last registry events of a batch, except for files that others have processed from commit ``since`` on.
+
+        The rows appear by one rename to the next free number.  If another batch takes this number first, its files are left
+        out too and the next number is tried, so that of two loads of a file only one is ever committed.
+        """
+        while True:
+            number, others = self.commits(), self.processed_since(since)
+            own = events if others is None else events.join(others, ["dataset", "file_path"], "left_anti")
+            staged = f"{self.root}/_commits/{uuid.uuid4().hex}"
+            own.select(*[F.col(f.name).cast(f.dataType) for f in CONTROL_SCHEMAS[REGISTRY].fields]).write.parquet(staged)
+            try:
+                with _COMMIT_LOCK:  # a local file system checks and renames in two steps
+                    self.rename(staged, f"{self.control_path(REGISTRY)}/commit-{number}")
+                break
+            except FileExistsError:
+                self.drop_folder(staged)
+        self._count_write()
+
     def setup_control_tables(self) -> None:
         """Create the control tables if they are absent; safe to repeat."""
         for name, schema in CONTROL_SCHEMAS.items():
