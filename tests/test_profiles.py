@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from intake.jobs.feed_profiles import json_key_drift, late_rows_per_feed, object_keys, suggest_column_types, value_profile
 from intake.operators.orphans import orphan_counts, rule_out
+from intake.plans import ingest
 from intake.plans.lake import Lake
 from intake.streaming.landing_stream import LandingStream
 from helpers import WHEN, contract, job_folder, landing
@@ -137,3 +138,18 @@ def test_totals_after_each_micro_batch(spark, lake_base, stop_after):
     for r in stream.reason_totals().collect():
         got.setdefault(r.delivered_until.date(), {})[r.code] = r.rows
     assert got == wanted
+
+
+def test_stream_checks_contracts_once(spark, lake_base, monkeypatch):
+    """A stream of many small micro-batches does not repeat what is the same for all of them."""
+    zone = landing(spark, {"landing/people/a.csv": ["id,age,tier,seen_at", "1,20,A,"], "landing/people/b.csv": ["id,age,tier,seen_at", "2,200,A,"]})
+    for row in zone.files.orderBy("file_id").collect():
+        zone.files.where(zone.files.file_id == row.file_id).coalesce(1).write.mode("append").parquet(f"{lake_base}/notices")
+    checks, check = [], ingest.unusable
+    monkeypatch.setattr(ingest, "unusable", lambda *a: checks.append(a) or check(*a))
+    stream = LandingStream(spark, f"{lake_base}/notices", zone.lines, [contract()], Lake(spark, f"{lake_base}/lake"), f"{lake_base}/checkpoint", files_per_trigger=1)
+    stream.run_available()
+    outcomes = stream.outcomes().collect()
+    assert len({r.batch_id for r in outcomes}) == 2
+    assert {r.file_path: r.invalid_count for r in outcomes} == {"landing/people/a.csv": 0, "landing/people/b.csv": 1}
+    assert len(checks) == 1
