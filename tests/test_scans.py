@@ -6,26 +6,37 @@ import re
 import pytest
 from helpers import contract, job_folder
 
-from intake.jobs.scans import checked_rows
+from intake.jobs import scans
 
 FEEDS = {
     "failfast": ({"mode": "FAILFAST"}, ["id,age,tier,seen_at", "1,20,A,"]),
+    "documents": ({"file_format": "json", "multiline": True}, ['[{"id": "1",', '  "age": 20, "tier": "A"}]']),
 }
 
 
+@pytest.fixture()
+def no_small_tables(spark):
+    """Spark takes no table for small by itself."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def shuffled_text(rows, capsys) -> list[str]:
+    """The columns of each shuffle in the plan of ``rows`` that carries lines or parsed values."""
+    rows.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled
+    return [columns for columns in shuffled if re.search(r"\b(line|tier)#", columns)]
+
+
 @pytest.mark.parametrize("feed", FEEDS)
-def test_lines_are_not_shuffled_by_file(spark, lake_base, capsys, feed):
+def test_lines_are_not_shuffled_by_file(spark, lake_base, capsys, no_small_tables, feed):
     """One file may hold a large part of all lines, which no task should get."""
     changes, lines = FEEDS[feed]
     people = contract(**changes)
     folder = job_folder(spark, f"{lake_base}/tables", {"landing/people/a": lines}, [people])
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        rows = checked_rows(spark, folder, people)
-        rows.explain("formatted")
-        assert [r.age for r in rows.collect()] == [20]
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
-    assert shuffled and not [columns for columns in shuffled if re.search(r"\b(line|tier)#", columns)]
+    rows = scans.checked_rows(spark, folder, people)
+    assert [r.age for r in rows.collect()] == [20]
+    assert shuffled_text(rows, capsys) == []
