@@ -6,12 +6,15 @@ import re
 import pytest
 from helpers import contract, job_folder
 
-from intake.jobs import scans
+from intake.jobs import rule_reports, scans
 
 FEEDS = {
     "failfast": ({"mode": "FAILFAST"}, ["id,age,tier,seen_at", "1,20,A,"]),
     "documents": ({"file_format": "json", "multiline": True}, ['[{"id": "1",', '  "age": 20, "tier": "A"}]']),
 }
+REPORTS = {
+    "error_reason_collection": rule_reports,
+}
 
 
 @pytest.fixture()
@@ -40,3 +43,14 @@ def test_lines_are_not_shuffled_by_file(spark, lake_base, capsys, no_small_table
     rows = scans.checked_rows(spark, folder, people)
     assert [r.age for r in rows.collect()] == [20]
     assert shuffled_text(rows, capsys) == []
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_reports_do_not_shuffle_lines_by_file(spark, lake_base, capsys, no_small_tables, monkeypatch, report):
+    rules = [{"rule": "range", "col": "age", "max": 10}, {"rule": "regex", "col": "tier", "pattern": "B"}, {"rule": "expr", "expression": "age < 10", "code": "OLD"}]
+    feed = contract(dataset="sensor_batch", mode="FAILFAST", validations=rules)
+    folder = job_folder(spark, f"{lake_base}/tables", {"landing/people/a": ["id,age,tier,seen_at", "1,20,A,", "2,5,B,"]}, [feed])
+    read, checked_rows = [], scans.checked_rows
+    monkeypatch.setattr(REPORTS[report], "checked_rows", lambda *a, **k: read.append(checked_rows(*a, **k)) or read[-1])
+    assert getattr(REPORTS[report], report)(spark, folder).count() == 1
+    assert [shuffled_text(rows, capsys) for rows in read] == [[]]
