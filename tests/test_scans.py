@@ -14,6 +14,7 @@ FEEDS = {
 }
 REPORTS = {
     "error_reason_collection": rule_reports,
+    "sql_expression_rule": rule_reports,
 }
 
 
