@@ -15,6 +15,7 @@ FEEDS = {
 REPORTS = {
     "error_reason_collection": rule_reports,
     "sql_expression_rule": rule_reports,
+    "range_rule": rule_reports,
 }
 
 
