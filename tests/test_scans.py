@@ -16,6 +16,7 @@ REPORTS = {
     "error_reason_collection": rule_reports,
     "sql_expression_rule": rule_reports,
     "range_rule": rule_reports,
+    "regex_rule": rule_reports,
 }
 
 
