@@ -17,6 +17,7 @@ REPORTS = {
     "sql_expression_rule": rule_reports,
     "range_rule": rule_reports,
     "regex_rule": rule_reports,
+    "required_columns_check": rule_reports,
 }
 
 
