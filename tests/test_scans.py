@@ -18,6 +18,7 @@ REPORTS = {
     "range_rule": rule_reports,
     "regex_rule": rule_reports,
     "required_columns_check": rule_reports,
+    "latest_row_per_composite_key": scans,
 }
 
 
