@@ -1,5 +1,7 @@
+import re
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from intake.sources.readers import read_feed
@@ -142,3 +144,13 @@ def test_json_line_with_text_after_its_object_is_malformed(spark):
     rows = _read(spark, c, {"landing/people/e.jsonl": [
         '{"id":"a"}', '{"id":"a"} xx', '{"id":"a"} {"id":"b"}', '{"id":"a"}]', '{"id":"}]"} ', "{}"]})
     assert [r._malformed for r in rows] == [False, True, True, True, False, False]
+
+
+@pytest.mark.parametrize("changes", [{}, {"multiline": True}, {"file_format": "json"}, {"file_format": "json", "multiline": True}])
+def test_each_value_is_converted_once(spark, changes):
+    """Conversions are most of the work of a load, so whether a value is malformed must follow from its one conversion."""
+    schema = [{"name": "id", "type": "string"}, {"name": "day", "type": "date"}, {"name": "_corrupt_record", "type": "string"}]
+    zone = landing(spark, {"landing/people/a": ["x"]})
+    rows = read_feed(contract(schema=schema, validations=[], ingestion={}, **changes), zone.lines.withColumn("first_line_no", F.lit(0).cast("long")))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"cast\([^()]* as date\)", plan)) == 1
