@@ -7,6 +7,7 @@ import pytest
 from helpers import contract, job_folder
 
 from intake.jobs import rule_reports, scans
+from intake.operators.joins import join_files
 
 FEEDS = {
     "failfast": ({"mode": "FAILFAST"}, ["id,age,tier,seen_at", "1,20,A,"]),
@@ -21,6 +22,8 @@ REPORTS = {
     "latest_row_per_composite_key": scans,
 }
 
+SPREAD = ["error_reason_collection"]
+
 
 @pytest.fixture()
 def no_small_tables(spark):
@@ -59,3 +62,17 @@ def test_reports_do_not_shuffle_lines_by_file(spark, lake_base, capsys, no_small
     monkeypatch.setattr(REPORTS[report], "checked_rows", lambda *a, **k: read.append(checked_rows(*a, **k)) or read[-1])
     assert getattr(REPORTS[report], report)(spark, folder).count() == 1
     assert [shuffled_text(rows, capsys) for rows in read] == [[]]
+
+
+@pytest.mark.parametrize("report", SPREAD)
+def test_reports_deal_out_large_files_among_very_many(spark, lake_base, capsys, no_small_tables, monkeypatch, report):
+    """Where the files are too many to be sent to all tasks, lines are shuffled, but a large file goes to several tasks."""
+    monkeypatch.setitem(join_files.__kwdefaults__, "limit", 0)
+    rules = [{"rule": "range", "col": "age", "max": 10}, {"rule": "regex", "col": "tier", "pattern": "B"}, {"rule": "expr", "expression": "age < 10", "code": "OLD"}]
+    feed = contract(dataset="sensor_batch", mode="FAILFAST", validations=rules)
+    folder = job_folder(spark, f"{lake_base}/tables", {"landing/people/a": ["id,age,tier,seen_at", "1,20,A,", "2,5,B,"]}, [feed])
+    read, checked_rows = [], scans.checked_rows
+    monkeypatch.setattr(REPORTS[report], "checked_rows", lambda *a, **k: read.append(checked_rows(*a, **k)) or read[-1])
+    assert getattr(REPORTS[report], report)(spark, folder).count() == 1
+    shuffles = [columns for rows in read for columns in shuffled_text(rows, capsys)]
+    assert shuffles and all("_part#" in columns for columns in shuffles)
