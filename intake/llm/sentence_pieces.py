@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, count, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from intake.llm.tables import blocks_of
+from intake.llm.tables import texts_of
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -173,17 +174,23 @@ def encode(docs: DataFrame, id: str = "doc_id", text: str = "text", tokenizers:
     own = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, _, texts in blocks_of(batches, BLOCK_CHARS):
-            words = list(dict.fromkeys(chain.from_iterable(words_of(t, path) for t in texts)))
-            for start in range(0, len(words), 10_000):
-                some = words[start:start + 10_000]
+        for block, rows in groupby(texts_of(batches, BLOCK_CHARS), itemgetter(0)):
+            words = iter(dict.fromkeys(chain.from_iterable(words_of(text, path) for _, _, text in rows)))
+            for start in count(0, 10_000):
+                some = list(islice(words, 10_000))
+                if not some:
+                    break
                 yield pa.RecordBatch.from_arrays([pa.array([block] * len(some)), pa.array(range(start, start + len(some)), pa.int32()), pa.array(some, pa.string())],
                                                  names=["block", "number", "word"])
 
     def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, ids, texts in blocks_of(batches, BLOCK_CHARS):
+        for block, rows in groupby(texts_of(batches, BLOCK_CHARS), itemgetter(0)):
             index: dict[str, int] = {}
-            found = [np.array([index.setdefault(w, len(index)) for w in words_of(t, path)], "<u4") for t in texts]
+            ids, found = [], []
+            for _, key, text in rows:
+                ids.append(key)
+                found.append(np.array([index.setdefault(w, len(index)) for w in words_of(text, path)], "<u4"))
+            del index
             yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([ids], pa.list_(pa.int64())), pa.array([[len(f) for f in found]], pa.list_(pa.int64())),
                                               pa.array([_packed(np.concatenate(found))], pa.binary())], names=["block", "doc_ids", "sizes", "numbers"])
 

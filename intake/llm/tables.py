@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -35,19 +37,23 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def texts_of(batches: Iterator[pa.RecordBatch], size_limit: int) -> Iterator[tuple[int, int, str]]:
+    """(block number, id, text) of (id, text) rows, cut into the blocks of :func:`blocks_of`, of which none is held."""
+    block, size = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        for key, text in zip(batch.column(0), batch.column(1)):
+            text = text.as_py() or ""
+            yield block, key.as_py(), text
+            size += len(text)
+            if size >= size_limit:
+                block, size = block + 1, 0
+
+
 def blocks_of(batches: Iterator[pa.RecordBatch], size_limit: int) -> Iterator[tuple[int, list, list[str]]]:
     """(block number, ids, texts) for runs of (id, text) rows with about ``size_limit`` characters.
 
     A task numbers its blocks by itself, so a table read again gives the same blocks.
     """
-    block, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
-    for batch in batches:
-        for key, text in zip(batch.column(0), batch.column(1)):
-            ids.append(key.as_py())
-            texts.append(text.as_py() or "")
-            size += len(texts[-1])
-            if size >= size_limit:
-                yield block, ids, texts
-                block, ids, texts, size = block + 1, [], [], 0
-    if ids:
+    for block, rows in groupby(texts_of(batches, size_limit), itemgetter(0)):
+        _, ids, texts = map(list, zip(*rows))
         yield block, ids, texts
