@@ -22,7 +22,7 @@ REPORTS = {
     "latest_row_per_composite_key": scans,
 }
 
-SPREAD = ["error_reason_collection"]
+SPREAD = ["error_reason_collection", "sql_expression_rule"]
 
 
 @pytest.fixture()
