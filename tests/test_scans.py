@@ -22,7 +22,7 @@ REPORTS = {
     "latest_row_per_composite_key": scans,
 }
 
-SPREAD = ["error_reason_collection", "sql_expression_rule", "range_rule", "regex_rule", "required_columns_check"]
+SPREAD = ["error_reason_collection", "sql_expression_rule", "range_rule", "regex_rule", "required_columns_check", "latest_row_per_composite_key"]
 
 
 @pytest.fixture()
