@@ -93,7 +93,7 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of each document, with length and checksum of the text that they decode to."""
-    encoded = sentence_pieces.encode(read(spark, folder, "documents")).withColumn("text", sentence_pieces.decode(F.col("ids")))
+    encoded = sentence_pieces.encode(read(spark, folder, "documents"), decoded="text")
     return encoded.select(F.col("id").alias("doc_id"), "ids", F.size("ids").alias("n_ids"), F.char_length("text").alias("decoded_chars"),
                           F.crc32("text").alias("decoded_crc32"))
 

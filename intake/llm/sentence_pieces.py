@@ -157,9 +157,12 @@ def encode_words(words: DataFrame, keys: list[str], pieces: DataFrame, longest:
     return edges.select(*keys, *carry, fold(F.col("edges"), F.col("length")).alias("ids"))
 
 
-def encode(docs: DataFrame, id: str = "doc_id", text: str = "text", tokenizers: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, id: str = "doc_id", text: str = "text", tokenizers: str | None = None, decoded: str | None = None) -> DataFrame:
     """(id, ids) with the piece ids of each whole text; a null or empty text has none.
 
+    ``decoded`` names a further column for the text that the ids decode to, as :func:`decode` gives it.  The tasks that put
+    the ids together then decode them too; a column of :func:`decode` would need a second Python process beside each.
+
     Documents are gathered into blocks that list their distinct words once.  The lists of many
     blocks are brought together, so that the lattice sees a word once for all of them, and each
     block gets the encodings of its words back.  A frequent word counts once a block, and once
@@ -219,10 +222,24 @@ def encode(docs: DataFrame, id: str = "doc_id", text: str = "text", tokenizers:
             ends = n.cumsum()
             ids = values[np.repeat(offsets[given] - ends + n, n) + np.arange(n.sum())] if len(given) else np.zeros(0, np.int32)
             rows = pa.ListArray.from_arrays(pa.array(np.r_[0, ends][texts - texts[0]], pa.int32()), pa.array(ids, pa.int32()))
-            batches.append(pa.RecordBatch.from_arrays([doc_ids[start:start + 500], rows], names=["id", "ids"]))
+            columns = {"id": doc_ids[start:start + 500], "ids": rows} | ({decoded: texts_from(rows, path)} if decoded else {})
+            batches.append(pa.RecordBatch.from_pydict(columns))
         return pa.Table.from_batches(batches)
 
-    return numbered.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, "id long, ids array<int>")
+    schema = "id long, ids array<int>" + (f", `{decoded}` string" if decoded else "")
+    return numbered.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, schema)
+
+
+def texts_from(lists: pa.Array, path: str) -> pa.Array:
+    """The text of each list of piece ids."""
+    # The surfaces taken one after another lie in one buffer, already joined.
+    taken = pa.array(surfaces(path), pa.large_binary()).take(lists.flatten())
+    _, offsets, data = taken.buffers()
+    ids_before = np.r_[0, pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).cumsum()]
+    ends = np.frombuffer(offsets, np.int64)[ids_before].tolist() if len(taken) else [0] * len(ids_before)
+    joined = memoryview(data or b"")
+    found = [str(joined[a:b], "utf-8", "replace").replace(SPACE, " ").removeprefix(" ") for a, b in zip(ends, ends[1:])]
+    return pa.array(found, pa.string())
 
 
 def decode(ids: Column, tokenizers: str | None = None) -> Column:
@@ -231,13 +248,6 @@ def decode(ids: Column, tokenizers: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
-        # The surfaces taken one after another lie in one buffer, already joined.
-        taken = pa.array(surfaces(path), pa.large_binary()).take(lists.flatten())
-        _, offsets, data = taken.buffers()
-        ids_before = np.r_[0, pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).cumsum()]
-        ends = np.frombuffer(offsets, np.int64)[ids_before].tolist() if len(taken) else [0] * len(ids_before)
-        joined = memoryview(data or b"")
-        found = [str(joined[a:b], "utf-8", "replace").replace(SPACE, " ").removeprefix(" ") for a, b in zip(ends, ends[1:])]
-        return pa.array(found, pa.string())
+        return texts_from(lists, path)
 
     return text.asNondeterministic()(ids)
